@@ -79,12 +79,14 @@ def read_labeled(
     fmt: str = "parquet",
     null_tokens: tuple[str, ...] = (),
     options: dict | None = None,
+    nan_as_null: bool = True,
 ) -> DataFrame:
     """Read a labelled export with a declared schema.
 
     Fails with ``FileNotFoundError`` when the source is missing and with
     ``ValueError`` naming the label when the source has no label column. Text is
-    left untouched (the text ``None`` stays text); NaN becomes NULL. For CSV, the
+    left untouched (the text ``None`` stays text); NaN becomes NULL unless
+    ``nan_as_null`` is false (duplicate detection compares the raw values). For CSV, the
     header is required, quoted multi-line cells are accepted, and ``null_tokens``
     lists the texts that mean NULL (none by default).
     """
@@ -111,4 +113,4 @@ def read_labeled(
                 for f in df.schema.fields
             ]
         )
-    return nan_to_null(df)
+    return nan_to_null(df) if nan_as_null else df
