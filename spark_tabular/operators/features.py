@@ -233,11 +233,11 @@ def column_stats(encoded: DataFrame, p: Preprocessing, label: str) -> ColumnStat
         s = r["s"]
         n = float(s["count"])
         n_c.append(n)
-        means.append(s["mean"].toArray())
-        v = s["variance"].toArray()
+        means.append(s["mean"].toArray().tolist())
+        v = s["variance"].toArray().tolist()
         vars_.append([x * (n - 1) / n if n > 1 else 0.0 for x in v])
-        mins.append(s["min"].toArray())
-        maxs.append(s["max"].toArray())
+        mins.append(s["min"].toArray().tolist())
+        maxs.append(s["max"].toArray().tolist())
     f = []
     lo, hi = [], []
     for j in range(width):

@@ -247,3 +247,21 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = [(r + 1, n, v) for r, (n, v) in enumerate(named[:TOP_IMPORTANCES])]
     return spark.createDataFrame(rows, "rank int, feature_name string, importance double")
+
+
+def baseline_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does class-balanced logistic regression beat the majority baseline on the
+    stratified holdout? Two rows, best holdout roc_auc first."""
+    from spark_tabular.functions import metrics as M
+
+    parts = []
+    for name, family, params in (
+        (MD.MOST_FREQUENT, MD.MOST_FREQUENT, {"strategy": "most_frequent"}),
+        (MD.LOGISTIC, MD.LOGISTIC, {"C": "1.0"}),
+    ):
+        parts.append(holdout_scores(spark, data_dir, family, params).withColumn("model_name", F.lit(name)))
+    scored = parts[0].unionByName(parts[1])
+    ev = M.evaluate(scored, ["model_name"], LABEL, "predicted", "score")
+    return ev.select(
+        "model_name", "n", "accuracy", "balanced_accuracy", "precision", "recall", "f1", "f1_macro", "roc_auc"
+    ).orderBy(F.col("roc_auc").desc_nulls_last(), "model_name")
