@@ -247,12 +247,17 @@ def column_stats(encoded: DataFrame, p: Preprocessing, label: str) -> ColumnStat
     return ColumnStats(p.feature_names, p.source_columns, lo, hi, f)
 
 
-def select_k_best(stats: ColumnStats, k: int | str | None) -> list[tuple[int, int]]:
+def select_k_best(stats: ColumnStats, k: int | str | None,
+                  sources: set[str] | None = None) -> list[tuple[int, int]]:
     """(position, rank) of the kept columns in original order.
 
-    Columns are the non-constant ones; ``k`` None or 'all' keeps every one. Ranking:
-    highest F first, +inf highest, undefined F last, ties to the larger position."""
+    Columns are the non-constant ones (of the listed source columns, when given);
+    ``k`` None or 'all' keeps every one. Ranking: highest F first, +inf highest,
+    undefined F last, ties to the larger position. Every statistic is per column, so
+    selecting among a subset's columns equals fitting on that subset alone."""
     cand = stats.non_constant
+    if sources is not None:
+        cand = [i for i in cand if stats.sources[i] in sources]
     if not cand:
         raise ValueError("no non-constant encoded column is left to fit on")
 

@@ -91,12 +91,12 @@ def estimator(family: str, params: dict[str, str], counts: dict[int, int], seed:
         # weight, which is n for balanced weights.
         return LogisticRegression(
             weightCol=WEIGHT, regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-            maxIter=1000, tol=1e-10, **common,
+            maxIter=1000, tol=1e-9, **common,
         )
     if family == "LogisticRegression":
         c = float(params.get("C", "1.0"))
         return LogisticRegression(
-            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-10, **common
+            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-9, **common
         )
     if family == TREE:
         return DecisionTreeClassifier(weightCol=WEIGHT, maxDepth=_depth(params.get("max_depth")), seed=seed, **common)
@@ -187,10 +187,10 @@ def fit_model(prep: Preprocessing, selected: list[int], family: str, params: dic
     """Fit one family on ``train`` (or its already encoded form) and return the whole
     pipeline: preprocessing stages, column selection and model."""
     counts = counts or class_counts(train, label)
-    sl = slicer(selected)
     if family in BASELINES:
         stage = baseline_stage(family, counts, spec)
-        return FittedModel(family, params, PipelineModel(prep.stages + [sl, stage]), selected)
+        return FittedModel(family, params, PipelineModel(prep.stages + [stage]), [])
+    sl = slicer(selected)
     if encoded is None:
         encoded = training_frame(prep, train, label, counts)
     elif WEIGHT not in encoded.columns:
