@@ -300,9 +300,8 @@ def _log_outcome(spark: SparkSession, run_name: str, run_type: str, metrics: dic
     store = RunStore(spark, store_path or scratch_path(spark, "runs"))
     rec = RunRecord(run_name=run_name, run_type=run_type, params=params, metrics=metrics, artifacts=artifacts,
                     tags={"mode": run_type})
-    records = store.log(rec)
-    run_id = records.select("run_id").first()[0]
-    log_child_runs(store, comparison, run_id)
+    store.log(rec)
+    log_child_runs(store, comparison, store.last_run_id)
     return store.path
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_tabular.session import path_exists
 from spark_tabular.spec import METRICS
 
 RUNS_SCHEMA = (
@@ -63,6 +64,7 @@ class RunStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.last_run_id: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
@@ -94,7 +96,7 @@ class RunStore:
                 continue
             metrics.append((run_id, k, num, 0, now))
         tags = [(run_id, k, str(v)) for k, v in rec.tags.items()]
-        arts = [(run_id, p) for p in rec.artifacts if p and os.path.exists(p)]
+        arts = [(run_id, p) for p in rec.artifacts if p and path_exists(sp, p)]
         self._append("runs", runs)
         self._append("params", sp.createDataFrame([p for p in params if p[2] is not None], PARAMS_SCHEMA))
         self._append("metrics", sp.createDataFrame(metrics, METRICS_SCHEMA))
@@ -106,6 +108,7 @@ class RunStore:
             + [(run_id, "metric", k, None if v is None else repr(v)) for _, k, v, _, _ in metrics]
             + [(run_id, "artifact", os.path.basename(p.rstrip("/")), p) for _, p in arts]
         )
+        self.last_run_id = run_id
         return sp.createDataFrame(records, RECORDS_SCHEMA)
 
 
