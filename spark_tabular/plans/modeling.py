@@ -265,3 +265,50 @@ def baseline_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select(
         "model_name", "n", "accuracy", "balanced_accuracy", "precision", "recall", "f1", "f1_macro", "roc_auc"
     ).orderBy(F.col("roc_auc").desc_nulls_last(), "model_name")
+
+
+# Reference SQL (DuckDB dialect) for the preprocessing jobs above.
+def _prepared_sql() -> str:
+    from spark_tabular.plans.trips import PREPARE_EXPERIMENT_SQL
+
+    return PREPARE_EXPERIMENT_SQL
+
+
+_NUMERIC = ("temperature_C", "humidity_percent", "wind_speed_kmh", "precipitation_mm", "event_attendance_est",
+            "traffic_congestion_index", "holiday", "peak_hour", "weekday")
+_CATEGORICAL = ("transport_type", "route_id", "origin_station", "destination_station", "weather_condition",
+                "event_type", "season")
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH p AS ({_prepared_sql()}),
+m AS (SELECT {', '.join(f'median(CAST({c} AS DOUBLE)) AS {c}' for c in _NUMERIC)} FROM p WHERE part = 'train')
+SELECT p.trip_id, {', '.join(f'coalesce(CAST(p.{c} AS DOUBLE), m.{c}) AS {c}' for c in _NUMERIC)}
+FROM p CROSS JOIN m
+"""
+
+STANDARD_SCALE_SQL = f"""
+WITH i AS ({IMPUTE_MEDIAN_SQL}),
+p AS (SELECT trip_id, part FROM ({_prepared_sql()}) x),
+s AS (SELECT {', '.join(f'avg(i.{c}) AS m_{c}, stddev_pop(i.{c}) AS s_{c}' for c in _NUMERIC)}
+      FROM i JOIN p USING (trip_id) WHERE p.part = 'train')
+SELECT i.trip_id, {', '.join(f'(i.{c} - m_{c}) / CASE WHEN s_{c} = 0 THEN 1 ELSE s_{c} END AS {c}' for c in _NUMERIC)}
+FROM i CROSS JOIN s
+"""
+
+IMPUTE_CONSTANT_SQL = f"""
+SELECT trip_id, {', '.join(f"coalesce({c}, 'unknown') AS {c}" for c in _CATEGORICAL)}
+FROM ({_prepared_sql()}) p
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH t AS (SELECT trip_id, delayed FROM ({_prepared_sql()}) p WHERE part = 'train')
+SELECT trip_id, delayed, count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY delayed)) AS weight FROM t
+"""
+
+ONE_HOT_SQL = f"""
+WITH p AS ({_prepared_sql()}),
+l AS ({' UNION ALL '.join(f"SELECT trip_id, part, '{c}' AS source_column, coalesce({c}, 'unknown') AS v FROM p" for c in _CATEGORICAL)}),
+vocab AS (SELECT DISTINCT source_column, v FROM l WHERE part = 'train')
+SELECT l.trip_id, l.source_column, l.source_column || '_' || l.v AS feature_name
+FROM l JOIN vocab USING (source_column, v)
+"""
