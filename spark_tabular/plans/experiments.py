@@ -210,48 +210,78 @@ TRAIN_SCHEMA = (
 class TrainResult:
     summary: DataFrame
     comparison: DataFrame
-    model: MD.FittedModel
     model_path: str
-    metrics: dict
 
 
 _TRAINED: dict[tuple, TrainResult] = {}
 
 
+def _source_digest(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the inputs of a train run: the trip export and the model grid,
+    by path, size and modification time."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in ("transit_trips", "model_grid", "quality_thresholds"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            st = fs.getFileStatus(path)
+            parts.append(f"{fs.makeQualified(path).toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.md5("\n".join(parts).encode()).hexdigest()
+
+
 def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
     """Search, refit the winner on all training trips, score the holdout, apply the
-    quality gate, save the winner's pipeline and write the comparison and metrics."""
+    quality gate, save the winner's pipeline and write the comparison and metrics.
+
+    The outputs go to a folder named after the inputs' identity under the
+    checkpoint folder; a later run on unchanged inputs reuses the saved winner."""
+    from spark_tabular.session import checkpoint_dir, path_exists
+    from spark_tabular.sources.tracking import search_params
+    from spark_tabular.sources.writers import write_csv, write_json_lines
+
     key = (id(spark.sparkContext), data_dir, spark.sparkContext.getCheckpointDir())
     with _LOCK:
         hit = _TRAINED.get(key)
     if hit is not None:
         return hit
+    base = f"{checkpoint_dir(spark)}/spark_tabular/trained-{_source_digest(spark, data_dir)}"
+    if path_exists(spark, f"{base}/_COMPLETE"):
+        res = TrainResult(spark.read.parquet(f"{base}/summary"), spark.read.parquet(f"{base}/comparison"),
+                          f"{base}/model")
+        with _LOCK:
+            _TRAINED[key] = res
+        return res
     c = comparison_for(spark, data_dir)
     fm = winner_model(c)
     hold = S.holdout_frame(c.full, fm).withColumn("g", F.lit(1))
     ev = M.evaluate(hold, ["g"], LABEL, "predicted", "score").collect()[0].asDict()
     warnings = quality_warnings({m: ev[m] for m in METRICS}, _thresholds(spark, data_dir))
-    base = scratch_path(spark, "train")
-    model_path = f"{base}/model"
+    run = f"{base}/run-{scratch_path(spark, 'x').rsplit('-', 1)[-1]}"
+    model_path = f"{run}/model"
     fm.pipeline.write().save(model_path)
-    from spark_tabular.sources.writers import write_csv, write_json_lines
-
-    write_csv(c.table, f"{base}/model_comparison")
+    write_csv(c.table, f"{run}/model_comparison")
     w = c.winner
     row = (
         w.candidate.family, w.refit_metric, w.cv_score, S.best_params(w.candidate),
         *[ev[m] for m in METRICS], ev["tn"], ev["fp"], ev["fn"], ev["tp"], ev["single_class_prediction"], warnings,
     )
     summary = spark.createDataFrame([row], TRAIN_SCHEMA)
-    write_json_lines(summary, f"{base}/metrics")
+    write_json_lines(summary, f"{run}/metrics")
     report = M.classification_report(M.confusion_counts(hold, ["g"], LABEL, "predicted"), ["g"]).drop("g")
-    write_json_lines(report, f"{base}/classification_report")
-    from spark_tabular.sources.tracking import search_params
-
+    write_json_lines(report, f"{run}/classification_report")
     params = search_params(w.candidate.family, json.loads(S.best_params(w.candidate)), w.refit_metric, w.cv_score)
     _log_outcome(spark, f"train - {w.candidate.family}", "train", {m: ev[m] for m in METRICS}, params, c.table,
-                 [model_path, f"{base}/model_comparison", f"{base}/metrics"])
-    res = TrainResult(summary, c.table, fm, model_path, ev)
+                 [model_path, f"{run}/model_comparison", f"{run}/metrics"])
+    # Publish for reuse: the saved winner, its summary and the comparison.
+    fm.pipeline.write().overwrite().save(f"{base}/model")
+    summary.write.mode("overwrite").parquet(f"{base}/summary")
+    c.table.write.mode("overwrite").parquet(f"{base}/comparison")
+    spark.createDataFrame([(run,)], "run string").write.mode("overwrite").parquet(f"{base}/_COMPLETE")
+    res = TrainResult(summary, c.table, f"{base}/model")
     with _LOCK:
         _TRAINED[key] = res
     return res

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,21 +24,31 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, else the
+    folder given to ``setCheckpointDir`` (without the per-application subfolder that
+    Spark adds for RDD checkpoints).
 
     Raises when the session names none: the library never falls back to a
     machine-local folder, because executors on other hosts could not read it.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if d:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(d)
+        return d.rstrip("/")
+    d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder of the cluster"
         )
-    return d.rstrip("/")
+    d = d.rstrip("/")
+    head, _, tail = d.rpartition("/")
+    if _UUID.fullmatch(tail):
+        d = head
+    return d
+
+
+_UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
