@@ -177,14 +177,19 @@ class FitTask:
     variants: dict[int, list[int]]
 
 
-def plan_tasks(fd: FoldData, cands: list[Candidate], sources: set[str] | None = None) -> list[FitTask]:
+def plan_tasks(fd: FoldData, cands: list[Candidate], sources: set[str] | None = None,
+               per_candidate: dict[int, set[str]] | None = None) -> list[FitTask]:
+    """Group the candidates of one fold into fits: same family, same parameters apart
+    from the ensemble size, same selected columns. ``per_candidate`` gives a
+    candidate its own raw columns (a column subset to cross-validate)."""
     groups: dict[tuple, FitTask] = {}
     for c in cands:
         params = c.param_dict
         prefix = PREFIX_PARAM.get(c.family)
         size = int(params[prefix]) if prefix else 0
         base_params = tuple(sorted((k, v) for k, v in params.items() if k != prefix))
-        sel = () if c.family in MD.BASELINES else selection_for(fd.stats, c, sources)
+        own = (per_candidate or {}).get(c.candidate_id, sources)
+        sel = () if c.family in MD.BASELINES else selection_for(fd.stats, c, own)
         key = (c.family, base_params, sel)
         t = groups.get(key)
         if t is None:
@@ -300,7 +305,8 @@ def prepare_folds(prepared: DataFrame, features: list[str], spec: TableSpec = TR
 
 def grid_search_cv(prepared: DataFrame, features: list[str], cands: list[Candidate],
                    spec: TableSpec = TRIPS, workers: int | None = None,
-                   folds: list[FoldData] | None = None, columns: list[str] | None = None) -> SearchResult:
+                   folds: list[FoldData] | None = None, columns: list[str] | None = None,
+                   per_candidate: dict[int, set[str]] | None = None) -> SearchResult:
     """Fit and score every candidate on every fold; one row per candidate with
     the fold means of the seven metrics (NULL when a fold's value is undefined).
 
@@ -310,7 +316,7 @@ def grid_search_cv(prepared: DataFrame, features: list[str], cands: list[Candida
     base = scratch_path(spark, "search")
     folds = folds or prepare_folds(prepared, features, spec)
     sources = set(columns) if columns is not None else None
-    tasks = [t for fd in folds for t in plan_tasks(fd, cands, sources)]
+    tasks = [t for fd in folds for t in plan_tasks(fd, cands, sources, per_candidate)]
     run_tasks(tasks, spec, f"{base}/scores", workers or default_workers(spark))
     scores = spark.read.parquet(f"{base}/scores").drop("task")
     per_fold = M.evaluate(scores, ["candidate_id", "fold"], spec.label, "predicted", "score")

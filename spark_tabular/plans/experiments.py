@@ -387,44 +387,62 @@ def _usable(enc: Encodings, cols: list[str]) -> bool:
     )
 
 
-def _cv_auc(enc: Encodings, cols: list[str], workers: int) -> float | None:
-    res = S.grid_search_cv(enc.prepared, enc.features, [LOGISTIC_C1], TRIPS, workers, enc.folds, cols)
-    return res.cv.select("cv_roc_auc").first()[0]
-
-
-def forward_selection_history(spark: SparkSession, data_dir: str,
-                              max_selected: int = MAX_SELECTED) -> list[tuple[int, str, float]]:
-    """Accepted steps (step, column, cv roc_auc): each step adds the remaining column
-    whose addition gives the best mean fold roc_auc of balanced logistic regression
-    (the earlier column on ties); the first is always accepted, later ones while the
-    gain is at least ``MIN_GAIN``."""
-    enc = encodings_for(spark, data_dir)
-    remaining = list(enc.features)
+def _cv_auc_many(enc: Encodings, subsets: list[list[str]], workers: int | None = None) -> list[float | None]:
+    """Mean fold roc_auc of balanced logistic regression for several column subsets,
+    as one search: every (subset, fold) fit runs from one pool and all validation
+    scores are evaluated in one job."""
+    cands = [S.Candidate(i + 1, MD.LOGISTIC, (("C", "1.0"),), "passthrough", None) for i in range(len(subsets))]
+    per = {i + 1: set(cols) for i, cols in enumerate(subsets)}
+    res = S.grid_search_cv(enc.prepared, enc.features, cands, TRIPS, workers, enc.folds, None, per)
+    got = {r["candidate_id"]: r["cv_roc_auc"] for r in res.cv.select("candidate_id", "cv_roc_auc").collect()}
+    return [got.get(i + 1) for i in range(len(subsets))]
+
+
+def greedy_forward(columns: list[str], score_many, usable=lambda cols: True, max_selected: int = MAX_SELECTED,
+                   min_gain: float = MIN_GAIN) -> list[tuple[int, str, float]]:
+    """Greedy forward selection over ``columns`` (in order); ``score_many`` scores a
+    list of column subsets at once.
+
+    Each step scores every remaining column added to the selection and takes the
+    best (the earlier column on ties); the first step always accepts, later steps
+    accept while the gain over the previous score is at least ``min_gain``. A column
+    whose addition leaves nothing usable, or whose score is undefined, is skipped.
+    Returns (step, column, score) per accepted step; fails when none is accepted."""
+    remaining = list(columns)
     selected: list[str] = []
     best = float("-inf")
     history: list[tuple[int, str, float]] = []
-    pool_size = S.default_workers(spark)
     while remaining and len(selected) < max_selected:
-        trials = [c for c in remaining if _usable(enc, selected + [c])]
+        trials = [c for c in remaining if usable(selected + [c])]
         if not trials:
             break
-        with ThreadPoolExecutor(max_workers=pool_size) as pool:
-            scores = list(pool.map(lambda c: _cv_auc(enc, selected + [c], 3), trials))
+        scores = score_many([selected + [c] for c in trials])
         ranked = [(s, i, c) for i, (c, s) in enumerate(zip(trials, scores)) if s is not None]
         if not ranked:
             break
-        score, _, col = min(ranked, key=lambda t: (-t[0], t[1]))
-        if history and score - best < MIN_GAIN:
+        value, _, col = min(ranked, key=lambda t: (-t[0], t[1]))
+        if history and value - best < min_gain:
             break
         selected.append(col)
         remaining.remove(col)
-        best = score
-        history.append((len(history) + 1, col, score))
+        best = value
+        history.append((len(history) + 1, col, value))
     if not history:
         raise ValueError("forward selection selected no column")
     return history
 
 
+def forward_selection_history(spark: SparkSession, data_dir: str,
+                              max_selected: int = MAX_SELECTED) -> list[tuple[int, str, float]]:
+    """Forward selection of raw columns by mean fold roc_auc of balanced logistic
+    regression (C = 1, constant columns dropped, no selector)."""
+    enc = encodings_for(spark, data_dir)
+    return greedy_forward(
+        enc.features, lambda subsets: _cv_auc_many(enc, subsets), lambda cols: _usable(enc, cols), max_selected,
+        MIN_GAIN,
+    )
+
+
 FORWARD_SCHEMA = (
     "step int, selected_feature string, cv_score double, metric string, selected_features string, "
     + ", ".join(f"test_{m} double" for m in METRICS)
