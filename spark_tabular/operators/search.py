@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -143,6 +144,16 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Rows per partition of an encoded fold. Many fits read each fold concurrently, so a
+# fold is split only as far as its size needs: small folds make one task per job
+# (one merged histogram per tree level), large ones spread over many executors.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def partitions_for(rows: int) -> int:
+    return max(1, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def prepare_fold(prepared: DataFrame, features: list[str], fold: int | None, spec: TableSpec,
                  base: str) -> FoldData:
     """Fit preprocessing on the fold's fitting rows and write both encoded parts.
@@ -155,9 +166,12 @@ def prepare_fold(prepared: DataFrame, features: list[str], fold: int | None, spe
         fit_rows, val_rows = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
     prep = FT.fit_preprocessing(fit_rows, features, spec)
     counts = MD.class_counts(fit_rows, spec.label)
+    n_val = sum(MD.class_counts(val_rows, spec.label).values())
     keep = [spec.key, spec.label, FT.ENCODED, MD.LABEL, MD.WEIGHT]
-    enc_fit = _write_read(MD.training_frame(prep, fit_rows, spec.label, counts).select(*keep), f"{base}/fit")
-    enc_val = _write_read(MD.training_frame(prep, val_rows, spec.label, counts).select(*keep), f"{base}/val")
+    enc_fit = MD.training_frame(prep, fit_rows, spec.label, counts).select(*keep)
+    enc_val = MD.training_frame(prep, val_rows, spec.label, counts).select(*keep)
+    enc_fit = _write_read(enc_fit.repartition(partitions_for(sum(counts.values()))), f"{base}/fit")
+    enc_val = _write_read(enc_val.repartition(partitions_for(n_val)), f"{base}/val")
     stats = FT.column_stats(enc_fit, prep, spec.label)
     return FoldData(-1 if fold is None else fold, prep, counts, enc_fit, enc_val, stats)
 

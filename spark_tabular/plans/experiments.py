@@ -166,8 +166,13 @@ def tune(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison_for(spark, data_dir).table
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The family comparison, written as CSV (nested values as JSON text)."""
+    from spark_tabular.sources.writers import write_csv
+
+    table = comparison_for(spark, data_dir).table
+    write_csv(table, out_dir or scratch_path(spark, "model-comparison"))
+    return table
 
 
 def winner_model(c: Comparison) -> MD.FittedModel:

@@ -142,12 +142,20 @@ def preprocessing_summary_rows(prep: FT.Preprocessing, raw_columns: list[str]) -
     return rows
 
 
-def preprocessing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocessing_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per raw column: role, steps and what was learned; written as JSON next to the
+    saved default pipeline."""
+    from spark_tabular.session import scratch_path
+    from spark_tabular.sources.writers import write_json_lines
+
     f = fitted_default(spark, data_dir)
     rows = preprocessing_summary_rows(f.prep, TRIP_SCHEMA.names)
-    return spark.createDataFrame(
+    summary = spark.createDataFrame(
         rows, "column_name string, role string, steps array<string>, fill_value string, n_categories int"
     )
+    base = out_dir or scratch_path(spark, "default-model")
+    fit_family(spark, data_dir, "LogisticRegression", {"C": "1.0"}).pipeline.write().save(f"{base}/model")
+    return write_json_lines(summary, f"{base}/preprocessing_summary")
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +254,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
             ((f.stats.names[i], float(v)) for i, v in zip(fm.selected, vals)), key=lambda t: (-t[1], t[0])
         )
         rows = [(r + 1, n, v) for r, (n, v) in enumerate(named[:TOP_IMPORTANCES])]
-    return spark.createDataFrame(rows, "rank int, feature_name string, importance double")
+    ranked = spark.createDataFrame(rows, "rank int, feature_name string, importance double")
+    from spark_tabular.session import scratch_path
+
+    path = scratch_path(spark, "feature-importance")
+    ranked.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def baseline_vs_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,10 +150,18 @@ def best_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finished train run against every threshold: 'pass', 'below' or 'undefined'."""
+    """Every finished train run against every threshold: 'pass', 'below' or 'undefined'.
+    Each failing row is logged as a warning; the job never fails on one."""
+    import logging
+
     runs, _, mets = _tables(spark, data_dir)
     thresholds = read_table(spark, data_dir, "quality_thresholds")
-    return quality_gate_of(runs, mets, thresholds)
+    gate = quality_gate_of(runs, mets, thresholds).persist()
+    log = logging.getLogger(__name__)
+    for r in gate.filter(F.col("status") != "pass").toLocalIterator():
+        log.warning("run %s: %s = %s is %s (minimum %s)", r["run_id"], r["metric_name"], r["value"], r["status"],
+                    r["min_value"])
+    return gate
 
 
 # Thresholds are a small fixed table; more rows than this is a misuse.
@@ -182,10 +190,25 @@ def quality_gate_of(runs: DataFrame, mets: DataFrame, thresholds: DataFrame) ->
     return out.select("run_id", "metric_name", "value", "min_value", status.alias("status"))
 
 
-def resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resource use per top-level run, also merged into a copy of the run metrics
+    (one row per run and summary metric, step 0)."""
+    import datetime as dt
+
+    from spark_tabular.session import scratch_path
+
     runs = read_table(spark, data_dir, "tracking_runs")
     samples = read_table(spark, data_dir, "resource_samples")
-    return resource_summary_of(runs, samples)
+    summary = resource_summary_of(runs, samples).persist()
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    merged = summary.select(
+        "run_id",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("metric_key"), F.col(k).alias("value")) for k in RESOURCE_METRICS]))
+        .alias("m"),
+    ).select("run_id", "m.metric_key", "m.value", F.lit(0).cast("long").alias("step"), F.lit(now).alias("logged_at"))
+    base = out_dir or scratch_path(spark, "run-metrics")
+    read_table(spark, data_dir, "run_metrics").select(*merged.columns).unionByName(merged).write.parquet(base)
+    return summary
 
 
 def resource_summary_of(runs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -262,7 +285,11 @@ def write_results_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     from spark_tabular.sources.writers import write_csv
 
     path = out_dir or scratch_path(spark, "comparison-csv")
-    return write_csv(comparison_rows(spark, data_dir), path, partition_by=["parent_run_id"])
+    rows = comparison_rows(spark, data_dir).persist()
+    back = write_csv(rows, path, partition_by=["parent_run_id"])
+    if back.exceptAll(rows).count() or rows.exceptAll(back).count():
+        raise AssertionError(f"the CSV files under {path} do not read back as written")
+    return back
 
 
 def write_metrics_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

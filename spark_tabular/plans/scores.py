@@ -75,12 +75,17 @@ def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.prediction_diagnostics(_counts(spark, data_dir), GROUP)
 
 
-def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The metric bundle of every run and slice, written as JSON lines and read back."""
+    from spark_tabular.session import scratch_path
+    from spark_tabular.sources.writers import write_json_lines
+
     ev = M.evaluate(stored_scores(spark, data_dir), GROUP, "delayed", "predicted", "score")
-    return ev.select(
+    bundle = ev.select(
         *GROUP, "n", "tn", "fp", "fn", "tp", "accuracy", "balanced_accuracy", "precision", "recall",
         "f1", "f1_macro", "roc_auc", "single_class_prediction",
     )
+    return write_json_lines(bundle, out_dir or scratch_path(spark, "metric-bundles"))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

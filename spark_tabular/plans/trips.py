@@ -29,11 +29,14 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
     """Mark every distinct export row clean or quarantined; write the clean rows and
     the quarantined rows (all columns, with their reason) as two tables and return
     (trip_id, delayed, reason) read back from both."""
-    marked = mark_rows(_raw(spark, data_dir, nan_as_null=False), TRIPS)
+    marked = mark_rows(_raw(spark, data_dir, nan_as_null=False), TRIPS).persist()
     base = out_dir or scratch_path(spark, "quarantine")
-    marked.write.partitionBy("reason").parquet(f"{base}/marked")
-    back = spark.read.parquet(f"{base}/marked")
-    return back.select("trip_id", "delayed", "reason")
+    marked.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{base}/clean")
+    marked.filter(F.col("reason").isNotNull()).write.parquet(f"{base}/quarantined")
+    marked.unpersist()
+    clean = spark.read.parquet(f"{base}/clean").select("trip_id", "delayed", F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(f"{base}/quarantined").select("trip_id", "delayed", "reason")
+    return clean.unionByName(held)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
