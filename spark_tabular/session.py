@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +26,28 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, else the
-    folder given to ``setCheckpointDir`` (without the per-application subfolder that
-    Spark adds for RDD checkpoints).
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the folder given
+    to ``setCheckpointDir`` (without the per-application subfolder that Spark adds for
+    RDD checkpoints).
 
-    Raises when the session names none: the library never falls back to a
-    machine-local folder, because executors on other hosts could not read it.
+    When the session names none, a local-mode session gets a folder of this machine;
+    any other session raises, because executors on other hosts could not read a
+    machine-local folder.
     """
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None)
     if d:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(d)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
-    d = spark.sparkContext.getCheckpointDir()
+    d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder of the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder of the cluster")
+        local = os.path.join(tempfile.gettempdir(), "spark-tabular-checkpoints")
+        os.makedirs(local, exist_ok=True)
+        sc.setCheckpointDir(local)
+        return local
     d = d.rstrip("/")
     head, _, tail = d.rpartition("/")
     if _UUID.fullmatch(tail):
