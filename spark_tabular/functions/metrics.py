@@ -109,8 +109,36 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, on=cond, how=how).drop(*tmp)
 
 
+def score_counts(df: DataFrame, group: list[str], label: str = "label", pred: str = "prediction",
+                 score: str | None = "score") -> DataFrame:
+    """Rows per (group, label, prediction, score): the one aggregate every metric of
+    a group derives from, computed in a single pass over the scored rows."""
+    sc = F.col(score).cast("double") if score is not None else F.lit(None).cast("double")
+    return df.groupBy(
+        *group, F.col(label).cast("int").alias("__y"), F.col(pred).cast("int").alias("__p"), sc.alias("__s")
+    ).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def confusion_from(counts: DataFrame, group: list[str]) -> DataFrame:
+    y, p, n = F.col("__y"), F.col("__p"), F.col("__n")
+    return counts.groupBy(*group).agg(
+        F.sum(n).alias("n"),
+        F.coalesce(F.sum(F.when((y == 0) & (p == 0), n)), F.lit(0)).alias("tn"),
+        F.coalesce(F.sum(F.when((y == 0) & (p == 1), n)), F.lit(0)).alias("fp"),
+        F.coalesce(F.sum(F.when((y == 1) & (p == 0), n)), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum(F.when((y == 1) & (p == 1), n)), F.lit(0)).alias("tp"),
+    )
+
+
 def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """Exact ROC AUC per group, ties counting one half; NULL with one class.
+    """Exact ROC AUC per group, ties counting one half; NULL with one class."""
+    counts = score_counts(df, group, label, label, score)
+    return auc_from(counts, group)
+
+
+def auc_from(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Exact ROC AUC per group from per-score counts; every group of ``counts`` is
+    returned, with NULL when it lacks a scored positive or negative row.
 
     Rows with a NULL or NaN score are left out. The running count of negatives
     below each score is computed in two levels so that no window holds a whole
@@ -119,17 +147,16 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str =
     small per-range table gives each range's starting count, and a window per
     (group, range) finishes the sum. The pair count is summed as an exact decimal.
     """
-    s = F.col(score)
-    scored = df.filter(s.isNotNull() & ~F.isnan(s)).select(
-        *group, F.col(label).cast("int").alias("__y"), s.cast("double").alias("__s")
-    )
-    per_score = scored.groupBy(*group, "__s").agg(
-        F.count_if(F.col("__y") == 1).alias("__pos"),
-        F.count_if(F.col("__y") == 0).alias("__neg"),
-    )
-    bounds = per_score.groupBy(*group).agg(
-        F.min("__s").alias("__lo"), F.max("__s").alias("__hi")
+    s = F.col("__s")
+    per_score = (
+        counts.filter(s.isNotNull() & ~F.isnan(s))
+        .groupBy(*group, "__s")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("__y") == 1, F.col("__n"))), F.lit(0)).alias("__pos"),
+            F.coalesce(F.sum(F.when(F.col("__y") == 0, F.col("__n"))), F.lit(0)).alias("__neg"),
+        )
     )
+    bounds = per_score.groupBy(*group).agg(F.min("__s").alias("__lo"), F.max("__s").alias("__hi"))
     width = F.col("__hi") - F.col("__lo")
     ranged = _null_safe_join(per_score, bounds, group).withColumn(
         "__r",
@@ -171,7 +198,7 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str =
         F.col("__num2").cast("double") / (2.0 * F.col("__P").cast("double") * F.col("__N").cast("double")),
     )
     out = agg.select(*group, auc.alias("roc_auc"))
-    return _with_all_groups(df, out, group)
+    return _with_all_groups(counts, out, group)
 
 
 def _with_all_groups(df: DataFrame, out: DataFrame, group: list[str]) -> DataFrame:
@@ -215,11 +242,13 @@ def roc_auc_approx(df: DataFrame, group: list[str], label: str = "label", score:
 
 def evaluate(df: DataFrame, group: list[str], label: str = "label", pred: str = "prediction",
              score: str | None = "score") -> DataFrame:
-    """All seven metrics, confusion counts and the single-class flag per group."""
-    counts = with_count_metrics(confusion_counts(df, group, label, pred))
+    """All seven metrics, confusion counts and the single-class flag per group, from
+    one pass over the rows: the per-(label, prediction, score) counts feed both the
+    confusion counts and the AUC (the shared aggregate's shuffle is reused)."""
+    sc = score_counts(df, group, label, pred, score)
+    counts = with_count_metrics(confusion_from(sc, group))
     if score is not None:
-        auc = roc_auc(df, group, label, score)
-        counts = _null_safe_join(counts, auc, group, how="left")
+        counts = _null_safe_join(counts, auc_from(sc, group), group, how="left")
     else:
         counts = counts.withColumn("roc_auc", F.lit(None).cast("double"))
     n_classes = (F.col("tn") + F.col("fn") > 0).cast("int") + (F.col("tp") + F.col("fp") > 0).cast("int")

@@ -52,6 +52,10 @@ BOOST_ROUNDS_DEPTH = "boost_rounds_depth"
 BOOST_ROUNDS_LEAVES = "boost_rounds_leaves"
 
 BALANCED = {LOGISTIC, TREE, FOREST, EXTRA}
+
+# Deep trees: keep each row's node id between levels instead of walking every tree
+# from the root, and split more nodes per pass over the data.
+DEEP_TREES = {"cacheNodeIds": True, "maxMemoryInMB": 512}
 BASELINES = {MOST_FREQUENT, STRATIFIED}
 
 
@@ -99,12 +103,14 @@ def estimator(family: str, params: dict[str, str], counts: dict[int, int], seed:
             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-9, **common
         )
     if family == TREE:
-        return DecisionTreeClassifier(weightCol=WEIGHT, maxDepth=_depth(params.get("max_depth")), seed=seed, **common)
+        return DecisionTreeClassifier(
+            weightCol=WEIGHT, maxDepth=_depth(params.get("max_depth")), seed=seed, **DEEP_TREES, **common
+        )
     if family in (FOREST, EXTRA):
         return RandomForestClassifier(
             weightCol=WEIGHT, numTrees=int(params.get("n_estimators", "100")),
             maxDepth=_depth(params.get("max_depth")), featureSubsetStrategy="sqrt",
-            bootstrap=(family == FOREST), seed=seed, **common,
+            bootstrap=(family == FOREST), seed=seed, **DEEP_TREES, **common,
         )
     if family == BOOSTING:
         return GBTClassifier(

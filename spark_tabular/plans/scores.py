@@ -25,8 +25,14 @@ def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (run, slice, label, prediction, score), persisted: every metric of the
+    jobs below derives from this one aggregate, so the stored rows are read once."""
+    return M.score_counts(stored_scores(spark, data_dir), GROUP, "delayed", "predicted", "score").persist()
+
+
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.confusion_counts(stored_scores(spark, data_dir), GROUP, "delayed", "predicted")
+    return M.confusion_from(score_table(spark, data_dir), GROUP)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ def f1_macro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_auc(stored_scores(spark, data_dir), GROUP, "delayed", "score")
+    return M.auc_from(score_table(spark, data_dir), GROUP)
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +86,11 @@ def evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     from spark_tabular.session import scratch_path
     from spark_tabular.sources.writers import write_json_lines
 
-    ev = M.evaluate(stored_scores(spark, data_dir), GROUP, "delayed", "predicted", "score")
-    bundle = ev.select(
+    sc = score_table(spark, data_dir)
+    ev = M.with_count_metrics(M.confusion_from(sc, GROUP))
+    ev = M._null_safe_join(ev, M.auc_from(sc, GROUP), GROUP, how="left")
+    n_classes = (F.col("tn") + F.col("fn") > 0).cast("int") + (F.col("tp") + F.col("fp") > 0).cast("int")
+    bundle = ev.withColumn("single_class_prediction", n_classes == 1).select(
         *GROUP, "n", "tn", "fp", "fn", "tp", "accuracy", "balanced_accuracy", "precision", "recall",
         "f1", "f1_macro", "roc_auc", "single_class_prediction",
     )
@@ -98,9 +107,8 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(F.col("__nr") == 1).drop("__nr")
     hold = stored_scores(spark, data_dir).filter(F.col("split") == "holdout").join(routes, "trip_id")
     g = ["run_id", "route_id"]
-    counts = M.confusion_counts(hold, g, "delayed", "predicted")
-    auc = M.roc_auc(hold, g, "delayed", "score")
-    out = M._null_safe_join(counts, auc, g, how="left")
+    sc = M.score_counts(hold, g, "delayed", "predicted", "score").persist()
+    out = M._null_safe_join(M.confusion_from(sc, g), M.auc_from(sc, g), g, how="left")
     return out.select(
         "run_id", "route_id", "n", (F.col("tp") + F.col("fn")).alias("n_delayed"),
         M.accuracy_expr().alias("accuracy"), M.recall_expr().alias("recall"), "roc_auc",
