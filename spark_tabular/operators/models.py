@@ -54,8 +54,8 @@ BOOST_ROUNDS_LEAVES = "boost_rounds_leaves"
 BALANCED = {LOGISTIC, TREE, FOREST, EXTRA}
 
 # Deep trees: keep each row's node id between levels instead of walking every tree
-# from the root, and split more nodes per pass over the data.
-DEEP_TREES = {"cacheNodeIds": True, "maxMemoryInMB": 512}
+# from the root.
+DEEP_TREES = {"cacheNodeIds": True}
 BASELINES = {MOST_FREQUENT, STRATIFIED}
 
 
