@@ -43,6 +43,20 @@ def prepare_experiment_frame(spark: SparkSession, source: str, spec: TableSpec =
     return assign_parts(prepared, spec)
 
 
+def write_prepared(spark: SparkSession, source: str, path: str, spec: TableSpec = TRIPS) -> None:
+    """Write the quarantined rows and the prepared table under ``path``.
+
+    The de-duplicated, marked rows feed three passes (the quarantine table, the class
+    counts of the split and the prepared table), so they are written once first and
+    read back, instead of being recomputed from the export each time."""
+    raw = read_labeled(spark, source, spec, nan_as_null=False)
+    quarantine_invalid_trips(raw, spec).write.parquet(f"{path}/marked")
+    marked = spark.read.parquet(f"{path}/marked")
+    marked.filter(F.col("reason").isNotNull()).write.parquet(f"{path}/quarantine")
+    clean = marked.filter(F.col("reason").isNull()).drop("reason")
+    assign_parts(prepare_features(clean, spec), spec).write.parquet(f"{path}/prepared")
+
+
 def prepared_trips(spark: SparkSession, source: str, spec: TableSpec = TRIPS) -> DataFrame:
     """The prepared table of ``source``, written once per session and reused."""
     key = _source_key(spark, source) + (spec,)
@@ -50,9 +64,7 @@ def prepared_trips(spark: SparkSession, source: str, spec: TableSpec = TRIPS) ->
         path = _WRITTEN.get(key)
         if path is None:
             base = scratch_path(spark, "prepared")
-            prepare_experiment_frame(spark, source, spec, quarantine_dir=f"{base}/quarantine").write.parquet(
-                f"{base}/prepared"
-            )
+            write_prepared(spark, source, base, spec)
             path = f"{base}/prepared"
             _WRITTEN[key] = path
     return spark.read.parquet(path)
