@@ -153,13 +153,67 @@ def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.label_frame(spark, candidates_for(spark, data_dir, n))
 
 
+@dataclass
+class PublishedSearch:
+    """A finished search as written tables: per-candidate fold means, the family
+    comparison, and the winner."""
+
+    cv: DataFrame
+    table: DataFrame
+    winner: S.Winner
+
+
+def _grid_digest(cands: list[S.Candidate]) -> str:
+    import hashlib
+
+    text = json.dumps([(c.candidate_id, c.family, c.params, c.selector, c.k) for c in cands])
+    return hashlib.md5(text.encode()).hexdigest()[:12]
+
+
+def _search_folder(spark: SparkSession, data_dir: str, columns: list[str] | None,
+                   cands: list[S.Candidate]) -> str:
+    import hashlib
+
+    from spark_tabular.session import checkpoint_dir
+
+    cols = hashlib.md5(json.dumps(columns).encode()).hexdigest()[:12]
+    return (f"{checkpoint_dir(spark)}/spark_tabular/"
+            f"search-{_source_digest(spark, data_dir)}-{cols}-{_grid_digest(cands)}")
+
+
+def published_search(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> PublishedSearch:
+    """The search over ``columns`` (all features by default), run once per input
+    version: its tables are written to a folder named after the inputs' identity and
+    the columns, and later jobs on unchanged inputs read them back."""
+    from spark_tabular.session import path_exists
+
+    enc = encodings_for(spark, data_dir)
+    n = len(columns) if columns is not None else len(enc.features)
+    cands = candidates_for(spark, data_dir, n)
+    by_id = {c.candidate_id: c for c in cands}
+    base = _search_folder(spark, data_dir, columns, cands)
+    if not path_exists(spark, f"{base}/_COMPLETE"):
+        c = comparison_for(spark, data_dir, columns)
+        c.search.cv.write.mode("overwrite").parquet(f"{base}/cv")
+        c.table.write.mode("overwrite").parquet(f"{base}/comparison")
+        w = c.winner
+        spark.createDataFrame(
+            [(w.candidate.candidate_id, w.refit_metric, w.cv_score)],
+            "candidate_id int, refit_metric string, cv_score double",
+        ).write.mode("overwrite").parquet(f"{base}/winner")
+        spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(f"{base}/_COMPLETE")
+    w = spark.read.parquet(f"{base}/winner").first()
+    winner = S.Winner(by_id[w["candidate_id"]], w["refit_metric"], w["cv_score"])
+    return PublishedSearch(spark.read.parquet(f"{base}/cv"), _sorted(spark.read.parquet(f"{base}/comparison")),
+                           winner)
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comparison_for(spark, data_dir).search.cv
+    return published_search(spark, data_dir).cv.orderBy("candidate_id")
 
 
 def tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = comparison_for(spark, data_dir)
-    w = c.winner
+    w = published_search(spark, data_dir).winner
     row = [(w.candidate.candidate_id, w.candidate.family, S.best_params(w.candidate), w.refit_metric, w.cv_score)]
     return spark.createDataFrame(
         row, "candidate_id int, model_name string, best_params string, refit_metric string, cv_score double"
@@ -170,7 +224,7 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The family comparison, written as CSV (nested values as JSON text)."""
     from spark_tabular.sources.writers import write_csv
 
-    table = comparison_for(spark, data_dir).table
+    table = published_search(spark, data_dir).table
     write_csv(table, out_dir or scratch_path(spark, "model-comparison"))
     return table
 
@@ -253,16 +307,18 @@ def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
         hit = _TRAINED.get(key)
     if hit is not None:
         return hit
-    base = f"{checkpoint_dir(spark)}/spark_tabular/trained-{_source_digest(spark, data_dir)}"
+    grid = _grid_digest(candidates_for(spark, data_dir, len(encodings_for(spark, data_dir).features)))
+    base = f"{checkpoint_dir(spark)}/spark_tabular/trained-{_source_digest(spark, data_dir)}-{grid}"
     if path_exists(spark, f"{base}/_COMPLETE"):
         res = TrainResult(spark.read.parquet(f"{base}/summary"), spark.read.parquet(f"{base}/comparison"),
                           f"{base}/model")
         with _LOCK:
             _TRAINED[key] = res
         return res
-    c = comparison_for(spark, data_dir)
-    fm = winner_model(c)
-    hold = S.holdout_frame(c.full, fm).withColumn("g", F.lit(1))
+    c = published_search(spark, data_dir)
+    full = encodings_for(spark, data_dir).full
+    fm = S.refit(full, c.winner.candidate, TRIPS)
+    hold = S.holdout_frame(full, fm).withColumn("g", F.lit(1))
     ev = M.evaluate(hold, ["g"], LABEL, "predicted", "score").collect()[0].asDict()
     warnings = quality_warnings({m: ev[m] for m in METRICS}, _thresholds(spark, data_dir))
     run = f"{base}/run-{scratch_path(spark, 'x').rsplit('-', 1)[-1]}"
@@ -353,7 +409,7 @@ def ablation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = all_feature_sets(read_table(spark, data_dir, "feature_sets"))
     parts = None
     for name, cols in sets.items():
-        c = comparison_for(spark, data_dir, cols)
+        c = published_search(spark, data_dir, cols)
         part = c.table.select(
             F.lit(name).alias("feature_set"), F.lit(len(cols)).cast("int").alias("feature_count"),
             F.lit(json.dumps(cols)).alias("features"), "*", F.col("model_name").alias("best_model"),
@@ -461,9 +517,10 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     history = forward_selection_history(spark, data_dir)
     cols = [c for _, c, _ in history]
-    c = comparison_for(spark, data_dir, cols)
-    fm = winner_model(c)
-    hold = S.holdout_frame(c.full, fm).withColumn("g", F.lit(1))
+    c = published_search(spark, data_dir, cols)
+    full = encodings_for(spark, data_dir).full
+    fm = S.refit(full, c.winner.candidate, TRIPS, set(cols))
+    hold = S.holdout_frame(full, fm).withColumn("g", F.lit(1))
     ev = M.evaluate(hold, ["g"], LABEL, "predicted", "score").collect()[0].asDict()
     rows = [
         (step, col, score, "roc_auc", ", ".join(cols[:step]), *[ev[m] for m in METRICS])
