@@ -181,7 +181,11 @@ SELECT g.run_id, g.split, g.fold, a.roc_auc FROM g LEFT JOIN a
 
 PREDICTION_DIAGNOSTICS_SQL = f"""
 SELECT run_id, split, fold, tn + fn AS n_predicted_0, tp + fp AS n_predicted_1,
-  (tn + fn > 0)::INT + (tp + fp > 0)::INT = 1 AS single_class_prediction
+  map_from_entries(list_filter([{{'key': 0, 'value': tn + fn}}, {{'key': 1, 'value': tp + fp}}],
+                               lambda e: e.value > 0)) AS predicted_class_counts,
+  (tn + fn > 0)::INT + (tp + fp > 0)::INT = 1 AS single_class_prediction,
+  CASE WHEN (tn + fn > 0)::INT + (tp + fp > 0)::INT = 1
+       THEN 'the model predicts only class ' || CASE WHEN tn + fn > 0 THEN '0' ELSE '1' END END AS prediction_warning
 FROM ({_SCORE_COUNTS_SQL}) c
 """
 

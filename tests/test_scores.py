@@ -23,8 +23,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 def test_prediction_diagnostics(spark, sf001):
     df = S.prediction_diagnostics(spark, sf001)
-    cols = ["run_id", "split", "fold", "n_predicted_0", "n_predicted_1", "single_class_prediction"]
-    assert_same(df.select(*cols), duck(sf001), S.PREDICTION_DIAGNOSTICS_SQL)
+    assert_same(df, duck(sf001), S.PREDICTION_DIAGNOSTICS_SQL)
     for r in df.collect():
         assert (r["prediction_warning"] is not None) == r["single_class_prediction"]
         assert sum(r["predicted_class_counts"].values()) == r["n_predicted_0"] + r["n_predicted_1"]
