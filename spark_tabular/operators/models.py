@@ -227,5 +227,3 @@ def score(pipeline: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, pred.alias("predicted"), sc.alias("score"))
 
 
-def untrained_pipeline(stages) -> Pipeline:
-    return Pipeline(stages=stages)

@@ -39,11 +39,6 @@ def split_features_label(df: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
     )
 
 
-def feature_columns(df: DataFrame, spec: TableSpec = TRIPS) -> list[str]:
-    """Columns of ``df`` that may be used as features, in input order."""
-    return [c for c in df.columns if c not in spec.dropped]
-
-
 def repair_sentinel(df: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
     """Set the repaired column to its repair value where the sentinel column means
     "nothing" (stripped of any white space and lower-cased). NULL never matches.

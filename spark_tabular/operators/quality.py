@@ -43,7 +43,3 @@ def quarantine_invalid_trips(df: DataFrame, spec: TableSpec = TRIPS) -> DataFram
     return out.select(*[F.col(c) for c in df.columns], reason.alias("reason"))
 
 
-def clean_rows(df: DataFrame, spec: TableSpec = TRIPS) -> DataFrame:
-    """Distinct rows with a valid label and a key found on no other valid row."""
-    marked = quarantine_invalid_trips(df, spec)
-    return marked.filter(F.col("reason").isNull()).drop("reason")

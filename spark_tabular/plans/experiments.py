@@ -229,16 +229,6 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table
 
 
-def winner_model(c: Comparison) -> MD.FittedModel:
-    """The refitted CV winner: the family winner's fit when it is the same candidate."""
-    fm = c.fitted.get(c.winner.candidate.family)
-    same = fm is not None and fm.params == c.winner.candidate.param_dict and (
-        c.winner.candidate.family in MD.BASELINES
-        or fm.selected == list(S.selection_for(c.full.stats, c.winner.candidate, c.sources))
-    )
-    return fm if same else S.refit(c.full, c.winner.candidate, TRIPS, c.sources)
-
-
 def quality_warnings(metrics: dict[str, float | None], thresholds: dict[str, float]) -> list[str]:
     """Names of metrics below their minimum or undefined; a warning, never a failure."""
     out = []

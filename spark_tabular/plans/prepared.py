@@ -30,19 +30,6 @@ def _source_key(spark: SparkSession, source: str) -> tuple:
     return (id(spark.sparkContext), source, stamp, spark.sparkContext.getCheckpointDir())
 
 
-def prepare_experiment_frame(spark: SparkSession, source: str, spec: TableSpec = TRIPS,
-                             quarantine_dir: str | None = None) -> DataFrame:
-    """Read, quarantine, prepare and split (lazily): one row per clean trip with the
-    key, label, features, ``part`` and ``fold``."""
-    raw = read_labeled(spark, source, spec, nan_as_null=False)
-    marked = quarantine_invalid_trips(raw, spec)
-    if quarantine_dir:
-        marked.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_dir)
-    clean = marked.filter(F.col("reason").isNull()).drop("reason")
-    prepared = prepare_features(clean, spec)
-    return assign_parts(prepared, spec)
-
-
 def write_prepared(spark: SparkSession, source: str, path: str, spec: TableSpec = TRIPS) -> None:
     """Write the quarantined rows and the prepared table under ``path``.
 

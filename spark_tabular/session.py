@@ -63,18 +63,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/spark_tabular/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back.
-
-    This cuts lineage with a reliable copy: a lost executor re-reads the written
-    files instead of recomputing the whole plan.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, for local paths and any Hadoop file-system URI."""
     jvm = spark.sparkContext._jvm
