@@ -181,7 +181,8 @@ def _search_folder(spark: SparkSession, data_dir: str, columns: list[str] | None
             f"search-{_source_digest(spark, data_dir)}-{cols}-{_grid_digest(cands)}")
 
 
-def published_search(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> PublishedSearch:
+def published_search(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                     include_optional: bool = False) -> PublishedSearch:
     """The search over ``columns`` (all features by default), run once per input
     version: its tables are written to a folder named after the inputs' identity and
     the columns, and later jobs on unchanged inputs read them back."""
@@ -189,11 +190,11 @@ def published_search(spark: SparkSession, data_dir: str, columns: list[str] | No
 
     enc = encodings_for(spark, data_dir)
     n = len(columns) if columns is not None else len(enc.features)
-    cands = candidates_for(spark, data_dir, n)
+    cands = candidates_for(spark, data_dir, n, include_optional)
     by_id = {c.candidate_id: c for c in cands}
     base = _search_folder(spark, data_dir, columns, cands)
     if not path_exists(spark, f"{base}/_COMPLETE"):
-        c = comparison_for(spark, data_dir, columns)
+        c = comparison_for(spark, data_dir, columns, include_optional)
         c.search.cv.write.mode("overwrite").parquet(f"{base}/cv")
         c.table.write.mode("overwrite").parquet(f"{base}/comparison")
         w = c.winner
