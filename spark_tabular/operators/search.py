@@ -18,8 +18,8 @@ Work that Catalyst cannot share between separate fits is shared here:
   of the trees, exactly and without refitting.
 
 Independent fits are submitted concurrently from a bounded pool of driver threads;
-every fit is itself a distributed MLlib job. Validation scores of all fits are
-written as one table and evaluated by a single grouped aggregation.
+every fit is itself a distributed MLlib job. Each fit scores its held-out fold and
+writes only the per-candidate metrics, one row per candidate and fold.
 """
 
 from __future__ import annotations
@@ -250,7 +250,10 @@ def _prefix_scores(model, df: DataFrame, sizes: list[int]) -> tuple[DataFrame, d
 
 
 def run_task(t: FitTask, spec: TableSpec, out_path: str) -> None:
-    """Fit one task on its fold and write (candidate_id, fold, key, label, predicted, score)."""
+    """Fit one task on its fold, score the held-out rows and write the seven metrics
+    of each of its candidates: (candidate_id, fold, metrics). Row-level scores are
+    only an intermediate of that aggregation, so the written output stays one row
+    per candidate and fold whatever the data size."""
     fd = t.fold
     val = fd.val_rows
     if t.family in MD.BASELINES:
@@ -282,7 +285,11 @@ def run_task(t: FitTask, spec: TableSpec, out_path: str) -> None:
         F.col("e.candidate_id").alias("candidate_id"), F.lit(fd.fold).alias("fold"),
         spec.key, spec.label, "e.predicted", "e.score",
     )
-    out.write.parquet(f"{out_path}/task={uuid.uuid4().hex}")
+    sc = M.score_counts(out, ["candidate_id", "fold"], spec.label, "predicted", "score").persist()
+    ev = M.with_count_metrics(M.confusion_from(sc, ["candidate_id", "fold"]))
+    ev = M._null_safe_join(ev, M.auc_from(sc, ["candidate_id", "fold"]), ["candidate_id", "fold"], how="left")
+    ev.select("candidate_id", "fold", *METRICS).write.parquet(f"{out_path}/task={uuid.uuid4().hex}")
+    sc.unpersist()
 
 
 def default_workers(spark: SparkSession) -> int:
@@ -332,9 +339,7 @@ def grid_search_cv(prepared: DataFrame, features: list[str], cands: list[Candida
     sources = set(columns) if columns is not None else None
     tasks = [t for fd in folds for t in plan_tasks(fd, cands, sources, per_candidate)]
     run_tasks(tasks, spec, f"{base}/scores", workers or default_workers(spark))
-    scores = spark.read.parquet(f"{base}/scores").drop("task")
-    per_fold = M.evaluate(scores, ["candidate_id", "fold"], spec.label, "predicted", "score")
-    per_fold = per_fold.select("candidate_id", "fold", *METRICS)
+    per_fold = spark.read.parquet(f"{base}/scores").select("candidate_id", "fold", *METRICS)
     agg = per_fold.groupBy("candidate_id").agg(
         *[
             F.when(F.count(m) == spec.folds, F.avg(m)).alias(f"cv_{m}")
