@@ -170,7 +170,12 @@ def prepare_fold(prepared: DataFrame, features: list[str], fold: int | None, spe
     keep = [spec.key, spec.label, FT.ENCODED, MD.LABEL, MD.WEIGHT]
     enc_fit = MD.training_frame(prep, fit_rows, spec.label, counts).select(*keep)
     enc_val = MD.training_frame(prep, val_rows, spec.label, counts).select(*keep)
-    enc_fit = _write_read(enc_fit.repartition(partitions_for(sum(counts.values()))), f"{base}/fit")
+    n_fit = partitions_for(sum(counts.values()))
+    if fold is None:
+        # Few fits run on the full training rows (one per family), so each may use
+        # every core instead of one task per job.
+        n_fit = max(n_fit, prepared.sparkSession.sparkContext.defaultParallelism)
+    enc_fit = _write_read(enc_fit.repartition(n_fit), f"{base}/fit")
     enc_val = _write_read(enc_val.repartition(partitions_for(n_val)), f"{base}/val")
     stats = FT.column_stats(enc_fit, prep, spec.label)
     return FoldData(-1 if fold is None else fold, prep, counts, enc_fit, enc_val, stats)
