@@ -189,6 +189,9 @@ def published_search(spark: SparkSession, data_dir: str, columns: list[str] | No
     from spark_tabular.session import path_exists
 
     enc = encodings_for(spark, data_dir)
+    if columns is not None and set(columns) == set(enc.features):
+        # Every feature: the same search as the default one.
+        columns = None
     n = len(columns) if columns is not None else len(enc.features)
     cands = candidates_for(spark, data_dir, n, include_optional)
     by_id = {c.candidate_id: c for c in cands}
