@@ -1,8 +1,10 @@
 """Experiments: model search, tuning, family comparison, the train experiment, the
 feature-set ablation and greedy forward selection.
 
-A search over one feature list is memoised per session, so the train experiment,
-the comparison and the jobs that reuse its winner share one search.
+A search over one list of columns is memoised per session and published as tables
+in a folder named after the input version, the columns and the candidate grid, so the
+train experiment, the comparison, the ablation and the jobs that score with the saved
+winner share one search per input version.
 """
 
 from __future__ import annotations
