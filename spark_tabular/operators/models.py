@@ -53,9 +53,13 @@ BOOST_ROUNDS_LEAVES = "boost_rounds_leaves"
 
 BALANCED = {LOGISTIC, TREE, FOREST, EXTRA}
 
-# Deep trees: keep each row's node id between levels instead of walking every tree
-# from the root.
-DEEP_TREES = {"cacheNodeIds": True}
+# Deep trees (this depth or more) keep each row's node id between levels instead of
+# walking every tree from the root; for shallow trees the cache costs more than it saves.
+DEEP_TREE_DEPTH = 16
+
+
+def _node_cache(depth: int) -> dict:
+    return {"cacheNodeIds": depth >= DEEP_TREE_DEPTH}
 BASELINES = {MOST_FREQUENT, STRATIFIED}
 
 
@@ -103,14 +107,13 @@ def estimator(family: str, params: dict[str, str], counts: dict[int, int], seed:
             regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-9, **common
         )
     if family == TREE:
-        return DecisionTreeClassifier(
-            weightCol=WEIGHT, maxDepth=_depth(params.get("max_depth")), seed=seed, **DEEP_TREES, **common
-        )
+        depth = _depth(params.get("max_depth"))
+        return DecisionTreeClassifier(weightCol=WEIGHT, maxDepth=depth, seed=seed, **_node_cache(depth), **common)
     if family in (FOREST, EXTRA):
+        depth = _depth(params.get("max_depth"))
         return RandomForestClassifier(
-            weightCol=WEIGHT, numTrees=int(params.get("n_estimators", "100")),
-            maxDepth=_depth(params.get("max_depth")), featureSubsetStrategy="sqrt",
-            bootstrap=(family == FOREST), seed=seed, **DEEP_TREES, **common,
+            weightCol=WEIGHT, numTrees=int(params.get("n_estimators", "100")), maxDepth=depth,
+            featureSubsetStrategy="sqrt", bootstrap=(family == FOREST), seed=seed, **_node_cache(depth), **common,
         )
     if family == BOOSTING:
         return GBTClassifier(
