@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spark_tabular.functions.stats import approx_medians
 from spark_tabular.operators import features as FT
 from spark_tabular.operators import models as MD
+from spark_tabular.operators import search as S
 from spark_tabular.operators.prepare import route_by_type as route
 from spark_tabular.plans.prepared import prepared_from_dir
 from spark_tabular.sources.readers import TRIP_SCHEMA
@@ -52,7 +53,9 @@ def fitted_default(spark: SparkSession, data_dir: str) -> Fitted:
             prep = FT.fit_preprocessing(train, feature_list(prepared))
             counts = MD.class_counts(train, LABEL)
             encoded = MD.training_frame(prep, train, LABEL, counts).select(KEY, LABEL, FT.ENCODED, MD.LABEL, MD.WEIGHT)
-            encoded = encoded.persist()
+            # One fit at a time reads this frame: spread it over every core.
+            parts = max(S.partitions_for(counts[0] + counts[1]), spark.sparkContext.defaultParallelism)
+            encoded = encoded.repartition(parts).persist()
             stats = FT.column_stats(encoded, prep, LABEL)
             _FITTED[key] = Fitted(prepared, train, holdout, prep, encoded, stats, counts)
         return _FITTED[key]

@@ -8,6 +8,7 @@ rather than re-running the lineage.
 
 from __future__ import annotations
 
+import math
 import os
 import threading
 
@@ -21,6 +22,8 @@ from spark_tabular.session import scratch_path
 from spark_tabular.sources.readers import read_labeled, table_path
 from spark_tabular.spec import TRIPS, TableSpec
 
+ROWS_PER_FILE = 1_000_000
+
 _LOCK = threading.Lock()
 _WRITTEN: dict[tuple, str] = {}
 
@@ -41,7 +44,10 @@ def write_prepared(spark: SparkSession, source: str, path: str, spec: TableSpec
     marked = spark.read.parquet(f"{path}/marked")
     marked.filter(F.col("reason").isNotNull()).write.parquet(f"{path}/quarantine")
     clean = marked.filter(F.col("reason").isNull()).drop("reason")
-    assign_parts(prepare_features(clean, spec), spec).write.parquet(f"{path}/prepared")
+    # Files sized by rows (and at least one per core), so every later job that scans
+    # the prepared table is spread evenly.
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(marked.count() / ROWS_PER_FILE))
+    assign_parts(prepare_features(clean, spec), spec).repartition(parts).write.parquet(f"{path}/prepared")
 
 
 def prepared_trips(spark: SparkSession, source: str, spec: TableSpec = TRIPS) -> DataFrame:
