@@ -36,6 +36,11 @@ def features_of(prepared: DataFrame, spec: TableSpec = TRIPS) -> list[str]:
     return [c for c in prepared.columns if c not in spec.dropped and c not in ("part", "fold")]
 
 
+def raw_features(spark: SparkSession, data_dir: str, spec: TableSpec = TRIPS) -> list[str]:
+    """Feature columns of the export, from its schema alone."""
+    return [c for c in read_table(spark, data_dir, "transit_trips").columns if c not in spec.dropped]
+
+
 def candidates_for(spark: SparkSession, data_dir: str, n_raw: int, include_optional: bool = False) -> list[S.Candidate]:
     return S.candidate_grid(S.grid_rows(read_table(spark, data_dir, "model_grid")), n_raw, include_optional)
 
@@ -146,12 +151,12 @@ def comparison_for(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 
 def candidate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = len(features_of(prepared_from_dir(spark, data_dir)))
+    n = len(raw_features(spark, data_dir))
     return S.grid_frame(spark, candidates_for(spark, data_dir, n))
 
 
 def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = len(features_of(prepared_from_dir(spark, data_dir)))
+    n = len(raw_features(spark, data_dir))
     return S.label_frame(spark, candidates_for(spark, data_dir, n))
 
 
@@ -190,11 +195,11 @@ def published_search(spark: SparkSession, data_dir: str, columns: list[str] | No
     the columns, and later jobs on unchanged inputs read them back."""
     from spark_tabular.session import path_exists
 
-    enc = encodings_for(spark, data_dir)
-    if columns is not None and set(columns) == set(enc.features):
+    features = raw_features(spark, data_dir)
+    if columns is not None and set(columns) == set(features):
         # Every feature: the same search as the default one.
         columns = None
-    n = len(columns) if columns is not None else len(enc.features)
+    n = len(columns) if columns is not None else len(features)
     cands = candidates_for(spark, data_dir, n, include_optional)
     by_id = {c.candidate_id: c for c in cands}
     base = _search_folder(spark, data_dir, columns, cands)
@@ -303,7 +308,7 @@ def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
         hit = _TRAINED.get(key)
     if hit is not None:
         return hit
-    grid = _grid_digest(candidates_for(spark, data_dir, len(encodings_for(spark, data_dir).features)))
+    grid = _grid_digest(candidates_for(spark, data_dir, len(raw_features(spark, data_dir))))
     base = f"{checkpoint_dir(spark)}/spark_tabular/trained-{_source_digest(spark, data_dir)}-{grid}"
     if path_exists(spark, f"{base}/_COMPLETE"):
         res = TrainResult(spark.read.parquet(f"{base}/summary"), spark.read.parquet(f"{base}/comparison"),
