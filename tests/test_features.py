@@ -104,8 +104,12 @@ def test_constant_column_is_filtered(spark):
     ],
     ids=["impute_median", "standard_scale", "impute_constant", "balanced_weights", "one_hot"],
 )
-def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql, tol=1e-9)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, job, sql, sf):
+    from tests.conftest import sf_dir
+
+    d = sf_dir(sf)
+    assert_same(job(spark, d), duck(d), sql, tol=1e-9)
 
 
 def test_preprocess_long_form_laws(spark, sf001):
