@@ -139,3 +139,17 @@ def test_summary_roles(spark, sf001):
     assert rows["holiday"]["role"] == "numeric"
     assert rows["season"]["fill_value"] == "unknown" and rows["season"]["n_categories"] >= 4
     assert float(rows["temperature_C"]["fill_value"]) == float(repr(float(rows["temperature_C"]["fill_value"])))
+
+
+def test_approx_median_impute_within_rank_bound(spark, sf001):
+    f = modeling.fitted_default(spark, sf001)
+    got = {r["column_name"]: r["fill_value"] for r in modeling.approx_median_impute(spark, sf001).collect()}
+    assert set(got) == set(f.prep.numeric)
+    for c in f.prep.numeric:
+        vals = sorted(
+            r[0] for r in f.train.select(F.expr(f.prep.clean_sql[c]).alias("v")).filter("v IS NOT NULL").collect()
+        )
+        m = len(vals)
+        lo, hi = vals[max(1, math.floor(0.499 * m)) - 1], vals[min(m, math.ceil(0.501 * m)) - 1]
+        assert lo <= got[c] <= hi, c
+        assert lo <= f.prep.medians[c] <= hi, c
