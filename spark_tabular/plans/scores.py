@@ -230,3 +230,31 @@ SELECT c.run_id, c.route_id, c.n, c.n_delayed, c.correct / c.n AS accuracy,
   CASE WHEN c.n_delayed = 0 THEN 0.0 ELSE c.tp / c.n_delayed END AS recall, a.roc_auc
 FROM c LEFT JOIN a ON c.run_id = a.run_id AND c.route_id IS NOT DISTINCT FROM a.route_id
 """
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS (SELECT *, tn + fp + fn + tp AS n FROM ({_SCORE_COUNTS_SQL}) x),
+cls AS (
+  SELECT run_id, split, fold, '0' AS row_label,
+         CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS precision,
+         CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS recall,
+         CASE WHEN 2*tn + fp + fn = 0 THEN 0.0 ELSE 2*tn / (2*tn + fp + fn) END AS f1_score,
+         tn + fp AS support, n
+  FROM c WHERE tn + fp + fn > 0
+  UNION ALL
+  SELECT run_id, split, fold, '1',
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END,
+         CASE WHEN 2*tp + fp + fn = 0 THEN 0.0 ELSE 2*tp / (2*tp + fp + fn) END,
+         tp + fn, n
+  FROM c WHERE tp + fn + fp > 0)
+SELECT run_id, split, fold, row_label, precision, recall, f1_score, support FROM cls
+UNION ALL
+SELECT run_id, split, fold, 'accuracy', NULL, NULL, (tp + tn) / n, n FROM c
+UNION ALL
+SELECT run_id, split, fold, 'macro avg', avg(precision), avg(recall), avg(f1_score), any_value(n)
+FROM cls GROUP BY run_id, split, fold
+UNION ALL
+SELECT run_id, split, fold, 'weighted avg', sum(precision * support) / sum(support),
+       sum(recall * support) / sum(support), sum(f1_score * support) / sum(support), any_value(n)
+FROM cls GROUP BY run_id, split, fold
+"""

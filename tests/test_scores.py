@@ -13,6 +13,7 @@ CASES = [
     (S.roc_auc, S.ROC_AUC_SQL),
     (S.evaluate, S.EVALUATE_SQL),
     (S.segment_metrics, S.SEGMENT_METRICS_SQL),
+    (S.classification_report, S.CLASSIFICATION_REPORT_SQL),
 ]
 
 
