@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +31,26 @@ def grams(word: str, length: int) -> list[str]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``known[0]`` has whole words, ``known[n]`` n-grams; each maps to log frequencies by language."""
+    """``known[0]`` has whole words, ``known[n]`` n-grams; each maps to a row of ``scores``, the log
+    frequencies by language."""
 
     languages: list[str]
-    known: list[dict[str, np.ndarray]]
+    known: list[dict[str, int]]
+    scores: np.ndarray
 
     def word(self, word: str) -> np.ndarray:
         if (found := self.known[0].get(word)) is not None:
-            return found
+            return self.scores[found]
         for length in range(LONGEST, 0, -1):
             if found := [row for g in grams(word, length) if (row := self.known[length].get(g)) is not None]:
-                return np.mean(found, axis=0)
+                return self.scores[found].mean(0)
         return np.zeros(len(self.languages))
 
+    @cached_property
+    def scorer(self) -> LanguageScorer:
+        """The scorer of this process; what it remembers serves all tasks that run here."""
+        return LanguageScorer(self)
+
 
 def fit_languages(docs: DataFrame, max_docs: int = 10_000, min_count: int = 3) -> LanguageModel:
     """Learn from about ``max_docs`` documents with a text and a ``lang``, chosen by a hash of ``doc_id``.
@@ -67,17 +75,28 @@ def fit_languages(docs: DataFrame, max_docs: int = 10_000, min_count: int = 3) -
         return {"lang": lang, "length": length, "gram": gram, "n": list(out.values())}
 
     counts = map_batches(sample.select(binary_text(), "lang"), count, "lang string, length int, gram string, n bigint")
-    rows = counts.groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).collect()
-    languages = sorted({r["lang"] for r in rows})
+    found = counts.groupBy("lang", "length", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).toArrow()
+    languages = sorted(set(found["lang"].unique().to_pylist()))
+    known: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    keys = zip(found["length"].to_pylist(), found["gram"].to_pylist(), strict=True)
+    lengths = found["length"].to_numpy()
+    rows = np.fromiter((k for k in _numbered(keys, known)), np.int64, found.num_rows)
+    scores = np.full((int(rows.max(initial=-1)) + 1, len(languages)), 0.5)
     place = {lang: k for k, lang in enumerate(languages)}
-    tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-    for r in rows:
-        tables[r["length"]].setdefault(r["gram"], np.full(len(languages), 0.5))[place[r["lang"]]] += r["n"]
-    for table in tables:
-        total = sum(table.values()) if table else 1
-        for gram, n in table.items():
-            table[gram] = np.log(n / total)
-    return LanguageModel(languages, tables)
+    np.add.at(scores, (rows, [place[x] for x in found["lang"].to_pylist()]), found["n"].to_numpy())
+    for length in range(LONGEST + 1):
+        own = np.unique(rows[lengths == length])
+        scores[own] = np.log(scores[own] / scores[own].sum(0))
+    return LanguageModel(languages, known, scores)
+
+
+def _numbered(keys, known: list[dict[str, int]]):
+    """A row number for each (length, gram), the same for all languages."""
+    count = 0
+    for length, gram in keys:
+        at = known[length].setdefault(gram, count)
+        count += at == count
+        yield at
 
 
 class LanguageScorer:
@@ -126,12 +145,9 @@ class LanguageScorer:
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for each row; a null text or one without letters is ``und``, 0."""
     known = docs.sparkSession.sparkContext.broadcast(model)
-    scorers: list[LanguageScorer] = []
 
     def predict(batch: pa.RecordBatch) -> dict:
-        if not scorers:
-            scorers.append(LanguageScorer(known.value))
-        found = [scorers[0](t) for t in batch["text"].to_pylist()]
+        found = [known.value.scorer(t) for t in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()), predict, "doc_id bigint, lang_pred string, score double")
@@ -142,9 +158,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def identified(batches):
-        scorer = LanguageScorer(known.value)
         for batch in batches:
-            found = [scorer(t or b"") for t in batch["text"].cast(pa.binary()).to_pylist()]
+            found = [known.value.scorer(t or b"") for t in batch["text"].cast(pa.binary()).to_pylist()]
             yield batch.filter(pa.array([lang != "und" and score >= min_score for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(identified, docs.schema)

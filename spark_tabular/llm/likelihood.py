@@ -19,6 +19,7 @@ import math
 import os
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,18 @@ class Pieces:
         return out
 
 
+@dataclass(frozen=True)
+class CommonWords:
+    """Frequent words and a row of values for each; a last row of zeros stands for all other words."""
+
+    words: list[bytes]
+    values: np.ndarray
+
+    @cached_property
+    def places(self) -> dict[bytes, int]:
+        return dict(zip(self.words, range(len(self.words)), strict=True))
+
+
 def _log_add(a: float, b: float) -> float:
     if a < b:
         a, b = b, a
@@ -157,14 +170,11 @@ def score_documents(docs: DataFrame, training: Column, weights: dict[bytes, floa
     table = scored.where(frequent).select("word", "known", "score").toArrow()
     values = np.zeros((table.num_rows + 1, 3))
     values[:-1] = np.column_stack([table["known"].to_numpy() > 0, np.log10(table["known"].to_numpy() + 1.0), table["score"].to_numpy()])
-    common = sc.broadcast((table["word"].to_pylist(), values))
-    places: dict[bytes, int] = {}
+    common = sc.broadcast(CommonWords(table["word"].to_pylist(), values))
 
     def look_up(batch: pa.RecordBatch) -> dict:
         """A row of sums for each document, and one for each of its words that is not among the common ones."""
-        names, values = common.value
-        if names and not places:
-            places.update(zip(names, range(len(names)), strict=True))
+        places, values = common.value.places, common.value.values
         sums, rare, owner = [], [], []
         for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist(), strict=True):
             own = lower_words(text)

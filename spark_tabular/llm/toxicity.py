@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections import Counter
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,11 @@ class Network:
     words: dict[bytes, int]
     final: np.ndarray
 
+    @cached_property
+    def scorer(self) -> Scorer:
+        """The scorer of this process; what it remembers serves all tasks that run here."""
+        return Scorer(self)
+
     def inputs(self, words: list[bytes]) -> np.ndarray:
         codes, starts = trigram_codes(words)
         sizes = np.diff(np.append(starts, len(codes)))[:, None]
@@ -271,12 +277,9 @@ def fit_toxicity(labelled: DataFrame, max_docs: int = 4000, max_words: int = 500
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for each row; an empty or null text is scored as one empty window."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    scorers: list[Scorer] = []
 
     def score(batch: pa.RecordBatch) -> dict:
-        if not scorers:
-            scorers.append(Scorer(shared.value))
-        found = scorers[0].worst([lower_words(t) for t in batch["text"].to_pylist()])
+        found = shared.value.scorer.worst([lower_words(t) for t in batch["text"].to_pylist()])
         return {"doc_id": batch["doc_id"], "score": [shared.value.probability(*x) for x in found]}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()), score, "doc_id bigint, score double")
