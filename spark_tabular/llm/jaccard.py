@@ -6,18 +6,15 @@ common is counted in each fragment separately and summed. This happens twice:
 1. For every document, fragments count how many of its n-grams any other document has too. A link
    needs at least the threshold's share of them, so most documents drop out here, without a pair
    being formed.
-2. The remaining sets fall into clusters: two linked sets differ in so few n-grams that some
-   fragment, cut finely enough, is the same in both. Inside a cluster, blocks of sets are compared
-   as 0/1 matrices, fragment by fragment. Only a spanning forest of the links leaves a task, not
-   the pairs.
+2. The remaining sets fall into clusters: two linked sets share one of their rarest n-grams.
+   Inside a cluster, blocks of sets are compared as 0/1 matrices, fragment by fragment. Only a
+   spanning forest of the links leaves a task, not the pairs.
 
 Documents with equal sets are joined into one at the start. No link is lost.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -124,29 +121,13 @@ def measure_sets(docs: DataFrame, size: int, fragment_shingles: int = 4_000_000)
     return counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"), F.max("n").alias("n"), F.max("mark").alias("mark"))
 
 
-def segment_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set of which two linked sets have at least one in common.
+def rarest(hashes: np.ndarray, popularity: np.ndarray, percent: int) -> np.ndarray:
+    """The first n - ceil(t * n) + 1 n-grams of a set, rare ones first: two linked sets share one of them.
 
-    Linked sets of n and m n-grams differ in at most (1 - t) / (1 + t) * (n + m). Both are cut into
-    one fragment more than that, so one is equal. Sizes are classed by powers of 1 / t, and a set
-    takes the cuts of its own class and the next, which a larger partner may have. If so many
-    fragments are empty that the equal one may be, the set's first n-grams are keys too: by their
-    order, two linked sets share one of the first n - ceil(t * n) + 1.
+    That holds for any order that all sets keep to, so ``popularity`` need not be exact.
     """
-    t, n, keys = percent / 100, len(hashes), []
-    own = math.floor(math.log(n) / -math.log(t) + 1e-9) if percent < 100 else 0
-    sums = np.append(np.uint64(0), np.cumsum(hashes * np.uint64(0x9E3779B97F4A7C15) ^ (hashes >> np.uint64(31)), dtype=np.uint64))
-    sparse = False
-    for k in (own, own + 1):
-        differing = math.floor((1 - t) / (1 + t) * 2 * t ** -(k + 1) + 1e-9) if percent < 100 else 0
-        part = fragment_of(hashes, differing + 1)
-        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        ends = np.append(starts[1:], n)
-        keys.append((sums[ends] - sums[starts]) * np.uint64(2 * k + 3) + part[starts])
-        sparse |= len(starts) <= differing
-    if sparse:
-        keys.append(hashes[: n - math.ceil(t * n - 1e-9) + 1])
-    return np.unique(np.concatenate(keys))
+    order = np.lexsort((hashes, popularity[hashes & np.uint64(len(popularity) - 1)]))
+    return hashes[order[: len(hashes) + (-percent * len(hashes)) // 100 + 1]]
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -203,11 +184,28 @@ def _links(percent: int):
     return each
 
 
+def _popularity(sets: DataFrame, slots: int = 1 << 22, slices: int = 64) -> np.ndarray:
+    """How many n-grams of all sets fall into each of so many slots by their hash: a table of fixed size."""
+
+    def each(batch: pa.RecordBatch) -> dict:
+        hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()])
+        counts = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots).reshape(slices, -1)
+        return {"slice": range(slices), "counts": [c.tobytes() for c in counts]}
+
+    def add(key, table):
+        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+
+    rows = map_batches(sets.select("hashes"), each, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
+    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows)) or bytes(2 * slots), np.uint16)
+
+
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of sets that share a key: a superset of the linked ones."""
+    """``node`` and ``component`` of sets joined by common rare n-grams: a superset of the linked ones."""
+    popularity = sets.sparkSession.sparkContext.broadcast(_popularity(sets))
 
     def each(batch: pa.RecordBatch) -> dict:
-        keys = [segment_keys(np.frombuffer(x, np.uint64), percent) for x in batch["hashes"].to_pylist()]
+        keys = [rarest(np.frombuffer(x, np.uint64), popularity.value, percent) for x in batch["hashes"].to_pylist()]
         return {"key": np.concatenate(keys).view(np.int64), "doc_id": np.repeat(np.array(batch["doc_id"]), [len(k) for k in keys])}
 
     keys = map_batches(sets.select("doc_id", "hashes"), each, "key bigint, doc_id bigint")
