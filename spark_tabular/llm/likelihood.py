@@ -156,7 +156,7 @@ def score_documents(docs: DataFrame, training: Column, weights: dict[bytes, floa
     total, known, distinct = words.agg(F.sum("n"), F.sum("known"), F.count_if(F.col("known") > 0)).first()
     total, tokens, distinct = total or 0, (known or 0) + documents, distinct + bool(documents)
     shared = sc.broadcast(fit_pieces(words, weights, rounds))
-    new = (distinct + 1) / (tokens + distinct + 1)  # the share of words that are new
+    new = (distinct + 1) / (tokens + distinct + 2)  # the share of words that are new
     seen = (1 - new) / (tokens + 1)  # the weight of one sighting
 
     def likelihood(batch: pa.RecordBatch) -> dict:
