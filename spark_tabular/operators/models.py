@@ -69,7 +69,9 @@ def _int_or_none(v: str | None) -> int | None:
 
 def _depth(v: str | None) -> int:
     d = _int_or_none(v)
-    return MAX_TREE_DEPTH if d is None else min(d, MAX_TREE_DEPTH)
+    if d is not None and d > MAX_TREE_DEPTH:
+        raise ValueError(f"tree depth {d} is above {MAX_TREE_DEPTH}, the deepest that MLlib grows")
+    return MAX_TREE_DEPTH if d is None else d
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:

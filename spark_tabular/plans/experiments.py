@@ -22,8 +22,8 @@ from spark_tabular.functions import metrics as M
 from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
 from spark_tabular.plans.prepared import prepared_from_dir
-from spark_tabular.session import scratch_path
-from spark_tabular.sources.readers import read_table
+from spark_tabular.session import path_exists, scratch_path
+from spark_tabular.sources.readers import read_table, table_path
 from spark_tabular.spec import DEFAULT_THRESHOLDS, METRICS, TRIPS, TableSpec
 
 log = logging.getLogger(__name__)
@@ -193,7 +193,6 @@ def published_search(spark: SparkSession, data_dir: str, columns: list[str] | No
     """The search over ``columns`` (all features by default), run once per input
     version: its tables are written to a folder named after the inputs' identity and
     the columns, and later jobs on unchanged inputs read them back."""
-    from spark_tabular.session import path_exists
 
     features = raw_features(spark, data_dir)
     if columns is not None and set(columns) == set(features):
@@ -252,11 +251,11 @@ def quality_warnings(metrics: dict[str, float | None], thresholds: dict[str, flo
 
 
 def _thresholds(spark: SparkSession, data_dir: str) -> dict[str, float]:
-    try:
-        rows = read_table(spark, data_dir, "quality_thresholds").collect()
-        return {r["metric_name"]: float(r["min_value"]) for r in rows}
-    except Exception:
+    """The thresholds of the table, or the default ones where there is no such table."""
+    if not path_exists(spark, table_path(data_dir, "quality_thresholds")):
         return dict(DEFAULT_THRESHOLDS)
+    rows = read_table(spark, data_dir, "quality_thresholds").collect()
+    return {r["metric_name"]: float(r["min_value"]) for r in rows}
 
 
 TRAIN_SCHEMA = (
@@ -299,7 +298,7 @@ def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
 
     The outputs go to a folder named after the inputs' identity under the
     checkpoint folder; a later run on unchanged inputs reuses the saved winner."""
-    from spark_tabular.session import checkpoint_dir, path_exists
+    from spark_tabular.session import checkpoint_dir
     from spark_tabular.sources.tracking import search_params
     from spark_tabular.sources.writers import write_csv, write_json_lines
 

@@ -15,7 +15,8 @@ from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
 from spark_tabular.operators.prepare import route_by_type as route
 from spark_tabular.plans.prepared import prepared_from_dir
-from spark_tabular.sources.readers import TRIP_SCHEMA
+from spark_tabular.session import scratch_path
+from spark_tabular.sources.readers import TRIP_SCHEMA, read_table
 from spark_tabular.spec import TRIPS
 
 KEY, LABEL = TRIPS.key, TRIPS.label
@@ -223,16 +224,36 @@ def hist_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_scores(spark, data_dir, MD.HIST_BOOSTING, {"max_iter": "100", "learning_rate": "0.1"})
 
 
+def _grid_setting(spark: SparkSession, data_dir: str, family: str, **chosen: str) -> dict[str, str]:
+    """A setting of an optional family, which must be among those that the model grid offers."""
+    rows = read_table(spark, data_dir, "model_grid").filter(F.col("family") == family).collect()
+    offered = {r["param_name"]: list(r["param_values"]) for r in rows}
+    missing = {k: v for k, v in chosen.items() if v not in offered.get(k, [])}
+    if missing:
+        raise ValueError(f"model_grid does not offer {missing} for {family}; it has {offered}")
+    return chosen
+
+
 def boost_depth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir, MD.BOOST_DEPTH_RATE, {"depth": "6", "learning_rate": "0.1"})
+    family = MD.BOOST_DEPTH_RATE
+    return holdout_scores(spark, data_dir, family, _grid_setting(spark, data_dir, family, depth="6", learning_rate="0.1"))
 
 
 def boost_rounds_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir, MD.BOOST_ROUNDS_DEPTH, {"n_estimators": "100", "max_depth": "3"})
+    family = MD.BOOST_ROUNDS_DEPTH
+    return holdout_scores(spark, data_dir, family, _grid_setting(spark, data_dir, family, n_estimators="100", max_depth="3"))
 
 
 def boost_rounds_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir, MD.BOOST_ROUNDS_LEAVES, {"n_estimators": "100", "num_leaves": "31"})
+    family = MD.BOOST_ROUNDS_LEAVES
+    return holdout_scores(spark, data_dir, family, _grid_setting(spark, data_dir, family, n_estimators="100", num_leaves="31"))
+
+
+def save_default_pipeline(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
+    """Fit the default pipeline on all training trips and save it, preprocessing included; returns its folder."""
+    folder = folder or scratch_path(spark, "default-pipeline")
+    fit_family(spark, data_dir, "LogisticRegression", {"C": "1.0"}).pipeline.write().save(folder)
+    return folder
 
 
 def fit_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,8 +279,6 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = [(r + 1, n, v) for r, (n, v) in enumerate(named[:TOP_IMPORTANCES])]
     ranked = spark.createDataFrame(rows, "rank int, feature_name string, importance double")
-    from spark_tabular.session import scratch_path
-
     path = scratch_path(spark, "feature-importance")
     ranked.write.parquet(path)
     return spark.read.parquet(path)

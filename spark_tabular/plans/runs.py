@@ -151,35 +151,24 @@ def best_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished train run against every threshold: 'pass', 'below' or 'undefined'.
-    Each failing row is logged as a warning; the job never fails on one."""
+    Failures are logged as warnings by metric; the job never fails on one."""
     import logging
 
     runs, _, mets = _tables(spark, data_dir)
-    thresholds = read_table(spark, data_dir, "quality_thresholds")
-    gate = quality_gate_of(runs, mets, thresholds).persist()
-    log = logging.getLogger(__name__)
-    for r in gate.filter(F.col("status") != "pass").toLocalIterator():
-        log.warning("run %s: %s = %s is %s (minimum %s)", r["run_id"], r["metric_name"], r["value"], r["status"],
-                    r["min_value"])
+    gate = quality_gate_of(runs, mets, read_table(spark, data_dir, "quality_thresholds"))
+    failing = gate.filter(F.col("status") != "pass").groupBy("metric_name", "status").count()
+    for r in failing.toLocalIterator():
+        logging.getLogger(__name__).warning("%s is %s in %s runs", r["metric_name"], r["status"], r["count"])
     return gate
 
 
-# Thresholds are a small fixed table; more rows than this is a misuse.
-MAX_THRESHOLDS = 1000
-
-
 def quality_gate_of(runs: DataFrame, mets: DataFrame, thresholds: DataFrame) -> DataFrame:
-    rows = thresholds.select("metric_name", "min_value").limit(MAX_THRESHOLDS + 1).collect()
-    if len(rows) > MAX_THRESHOLDS:
-        raise ValueError(f"more than {MAX_THRESHOLDS} quality thresholds")
-    pairs = F.array(
-        *[F.struct(F.lit(r["metric_name"]).alias("metric_name"), F.lit(float(r["min_value"])).alias("min_value"))
-          for r in rows]
-    )
+    """Each finished train run with each threshold, of which there may be any number."""
+    limits = thresholds.select("metric_name", F.col("min_value").cast("double").alias("min_value"))
     train = runs.filter(
         F.col("parent_run_id").isNull() & (F.col("run_type") == "train") & (F.col("status") == "FINISHED")
-    ).select("run_id", F.explode(pairs).alias("t")).select("run_id", "t.metric_name", "t.min_value")
-    cur = current_metrics(mets.filter(F.col("metric_key").isin(*[r["metric_name"] for r in rows])))
+    ).select("run_id").crossJoin(limits)
+    cur = current_metrics(mets.join(limits.select(F.col("metric_name").alias("metric_key")).distinct(), "metric_key", "left_semi"))
     cur = cur.withColumnRenamed("metric_key", "metric_name")
     out = train.join(cur, ["run_id", "metric_name"], "left")
     status = (

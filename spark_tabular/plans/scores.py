@@ -6,7 +6,7 @@ its own group. Identical repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.functions import metrics as M
@@ -258,3 +258,37 @@ SELECT run_id, split, fold, 'weighted avg', sum(precision * support) / sum(suppo
        sum(recall * support) / sum(support), sum(f1_score * support) / sum(support), any_value(n)
 FROM cls GROUP BY run_id, split, fold
 """
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed delay share per run, split and score decile.
+
+    A row's decile follows from how many rows of its run and split score strictly lower, so equal
+    scores share one. Rows are summed by distinct score first; the running count is then taken over
+    1,024 ranges of scores and within each, so no task needs all scores of a run.
+    """
+    group = ["run_id", "split"]
+    valid = stored_scores(spark, data_dir).filter("score between 0 and 1 and not isnan(score)")
+    by_score = valid.groupBy(*group, "score").agg(F.count("*").alias("n"), F.sum("delayed").alias("late"))
+    by_score = by_score.withColumn("range", F.floor(F.col("score") * 1024))
+    ranges = by_score.groupBy(*group, "range").agg(F.sum("n").alias("range_n"))
+    whole = Window.partitionBy(*group)
+    lower = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*group, "range", F.coalesce(F.sum("range_n").over(lower), F.lit(0)).alias("below"), F.sum("range_n").over(whole).alias("m"))
+    within = Window.partitionBy(*group, "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = by_score.withColumn("within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(ranges, [*group, "range"])
+    decile = (F.lit(1) + F.floor(10 * (F.col("below") + F.col("within")) / F.col("m"))).cast("int")
+    return ranked.groupBy(*group, decile.alias("decile")).agg(
+        F.sum("n").alias("n"), (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"), (F.sum("late") / F.sum("n")).alias("delayed_share")
+    )
+
+
+CALIBRATION_BINS_SQL = """
+WITH s AS (
+  SELECT DISTINCT * FROM trip_scores WHERE score BETWEEN 0 AND 1 AND NOT isnan(score)
+), r AS (
+  SELECT *, rank() OVER (PARTITION BY run_id, split ORDER BY score) - 1 AS b, count(*) OVER (PARTITION BY run_id, split) AS m FROM s
+)
+SELECT run_id, split, CAST(1 + (10 * b) // m AS INTEGER) AS decile, count(*) AS n, avg(score) AS mean_score, avg(delayed) AS delayed_share
+FROM r GROUP BY ALL
+"""
