@@ -35,47 +35,61 @@ _BROADCAST_WORDS = 1 << 19
 
 @dataclass(frozen=True)
 class Pieces:
-    """Natural log probabilities of the pieces; ``prefixes`` holds all their beginnings."""
+    """Natural log probabilities of the pieces. Beginnings of longer pieces that are none themselves have 0."""
 
     scores: dict[bytes, float]
-    prefixes: frozenset[bytes]
 
     @classmethod
     def of(cls, weights: dict[bytes, float]) -> Pieces:
         total = math.log(sum(weights.values()))
-        prefixes = frozenset(p[:k] for p in weights for k in range(1, len(p) + 1))
-        return cls({p: math.log(w) - total for p, w in weights.items()}, prefixes)
-
-    def edges(self, word: bytes):
-        """All pieces in the marked word: start, end, log probability; starts ascend."""
-        text, scores, prefixes = _START + word, self.scores, self.prefixes
-        for i in range(len(text)):
-            for j in range(i + 1, len(text) + 1):
-                part = text[i:j]
-                if part not in prefixes:
+        beginnings = {p[:k]: 0.0 for p in weights for k in range(1, len(p))}
+        return cls(beginnings | {p: math.log(w) - total for p, w in weights.items()})
+
+    def edges(self, text: bytes) -> list[tuple[int, int, float]]:
+        """All pieces in a marked word: start, end, log probability; starts ascend."""
+        get, n, out = self.scores.get, len(text) + 1, []
+        for i in range(n - 1):
+            for j in range(i + 1, n):
+                score = get(text[i:j])
+                if score is None:
                     break
-                if (score := scores.get(part)) is not None:
-                    yield i, j, score
+                if score:
+                    out.append((i, j, score))
+        return out
 
     def log_probability(self, word: bytes) -> float:
-        """Log of the summed probability of all segmentations of a word."""
-        forward = [0.0] + [-math.inf] * (len(word) + 1)
-        for i, j, score in self.edges(word):
-            forward[j] = _log_add(forward[j], forward[i] + score)
+        """Log of the summed probability of all segmentations of a word, by a forward recursion."""
+        text, none, exp, log1p = _START + word, -math.inf, math.exp, math.log1p
+        forward = [0.0] + [none] * len(text)
+        for i, j, score in self.edges(text):
+            new, old = forward[i] + score, forward[j]
+            if old == none:
+                forward[j] = new
+            elif new > none:
+                forward[j] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
         return forward[-1]
 
-    def expected(self, word: bytes) -> dict[bytes, float]:
-        """How often each piece is expected in a word, over all its segmentations."""
-        n, edges = len(word) + 1, list(self.edges(word))
-        forward, backward = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
-        for i, j, score in edges:
-            forward[j] = _log_add(forward[j], forward[i] + score)
-        for i, j, score in reversed(edges):
-            backward[i] = _log_add(backward[i], backward[j] + score)
-        text, out = _START + word, {}
-        for i, j, score in edges:
-            if (x := forward[i] + score + backward[j] - forward[n]) > -20:
-                out[text[i:j]] = out.get(text[i:j], 0.0) + math.exp(x)
+    def expected(self, word: bytes, part: int = 32) -> dict[bytes, float]:
+        """How often each piece is expected in a word, over all its segmentations.
+
+        Probabilities are scaled by a factor for each byte, which cancels out; words of more than
+        ``part`` bytes are taken in parts, so that none comes near the limits of a float.
+        """
+        out: dict[bytes, float] = {}
+        marked = _START + word
+        for at in range(0, len(marked), part):
+            text = marked[at : at + part]
+            edges = [(i, j, math.exp(score + 2.0 * (j - i))) for i, j, score in self.edges(text)]
+            forward, backward = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+            for i, j, p in edges:
+                forward[j] += forward[i] * p
+            for i, j, p in reversed(edges):
+                backward[i] += backward[j] * p
+            total = forward[-1]
+            for i, j, p in edges:
+                if (share := forward[i] * p * backward[j] / total) > 1e-9:
+                    piece = text[i:j]
+                    out[piece] = out.get(piece, 0.0) + share
         return out
 
 
@@ -91,12 +105,6 @@ class CommonWords:
         return dict(zip(self.words, range(len(self.words)), strict=True))
 
 
-def _log_add(a: float, b: float) -> float:
-    if a < b:
-        a, b = b, a
-    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
-
-
 def read_pieces(path: str | None = None) -> dict[bytes, float]:
     """Weights of a vocabulary's pieces from its scores; by default ``piece_bpe_32k.model`` in the
     folder TOKENIZER_DIR. Scores of a merge vocabulary are ranks, whose weight is taken as one over the
