@@ -43,7 +43,7 @@ class ForcedBoundaryBpe:
     ``memory`` bounds the entries of each lookup table; a full table starts anew.
     """
 
-    def __init__(self, spec: str, memory: int = 1_000_000):
+    def __init__(self, spec: str, memory: int = 500_000):
         from tokenizers import Tokenizer
 
         rules, model = Tokenizer.from_str(spec), json.loads(spec)["model"]
