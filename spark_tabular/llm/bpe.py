@@ -43,7 +43,7 @@ class ForcedBoundaryBpe:
     ``memory`` bounds the entries of each lookup table; a full table starts anew.
     """
 
-    def __init__(self, spec: str, memory: int = 500_000):
+    def __init__(self, spec: str, memory: int = 300_000):
         from tokenizers import Tokenizer
 
         rules, model = Tokenizer.from_str(spec), json.loads(spec)["model"]
@@ -194,8 +194,24 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
     return map_batches(encoded.select("doc_id", "n_tokens", "ids"), decode, "doc_id bigint, n_tokens bigint, ids binary, text string")
 
 
+def round_trip_digests(docs: DataFrame, spec: str) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the SHA-256 digests of every row's token ids and of the text decoded from them.
+
+    Ids and decoded texts live for one row only, so little memory is needed beside the lookup tables.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(spec)
+
+    def digest(batch: pa.RecordBatch) -> dict:
+        own, rows = _ready(shared.value), []
+        for text in batch["text"]:
+            ids = own.encode(text.as_py().decode("utf-8", "replace"))
+            rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(own.decode(ids).encode()).hexdigest()))
+        return {"doc_id": batch["doc_id"]} | dict(zip(("n_tokens", "ids_sha256", "decoded_sha256"), zip(*rows, strict=True), strict=True))
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text())
+    return map_batches(rows, digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def encoded_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; token counts and SHA-256 digests of ids and decoded texts."""
-    spec = read_tokenizer()
-    decoded = decode_documents(encode_documents(read_table(spark, sf_dir, "documents"), spec), spec)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip_digests(read_table(spark, sf_dir, "documents"), read_tokenizer())
