@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of score ranges per group in the two-level running sum of the exact AUC.
-AUC_RANGES = 1024
+# Number of score ranges per group in the two-level running counts by score.
+SCORE_RANGES = 128
 # Quantiles per class of the sketch-based approximate AUC.
 APPROX_AUC_QUANTILES = 400
 APPROX_AUC_ACCURACY = 20000
@@ -136,69 +136,59 @@ def roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str =
     return auc_from(counts, group)
 
 
-def auc_from(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Exact ROC AUC per group from per-score counts; every group of ``counts`` is
-    returned, with NULL when it lacks a scored positive or negative row.
-
-    Rows with a NULL or NaN score are left out. The running count of negatives
-    below each score is computed in two levels so that no window holds a whole
-    group: scores fall into ``AUC_RANGES`` equal-width ranges between the group's
-    minimum and maximum (a monotone map, so ties share a range), a window over the
-    small per-range table gives each range's starting count, and a window per
-    (group, range) finishes the sum. The pair count is summed as an exact decimal.
+def ranked_scores(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and distinct score ``__s``: its positives and negatives (``__pos``,
+    ``__neg``) and those with a lower score (``__pos_below``, ``__neg_below``).
+
+    Rows with a NULL or NaN score are left out. The running counts are taken in two
+    levels so that no window holds a whole group: quantiles of the group's distinct
+    scores cut them into ranges of about equal size, however close together the scores
+    lie; a window over the small per-range table gives each range's starting counts,
+    and a window per (group, range) finishes the sums.
     """
     s = F.col("__s")
-    per_score = (
-        counts.filter(s.isNotNull() & ~F.isnan(s))
-        .groupBy(*group, "__s")
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("__y") == 1, F.col("__n"))), F.lit(0)).alias("__pos"),
-            F.coalesce(F.sum(F.when(F.col("__y") == 0, F.col("__n"))), F.lit(0)).alias("__neg"),
-        )
+
+    def of_class(label: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("__y") == label, F.col("__n"))), F.lit(0))
+
+    per_score = counts.filter(s.isNotNull() & ~F.isnan(s)).groupBy(*group, "__s").agg(
+        of_class(1).alias("__pos"), of_class(0).alias("__neg")
     )
-    bounds = per_score.groupBy(*group).agg(F.min("__s").alias("__lo"), F.max("__s").alias("__hi"))
-    width = F.col("__hi") - F.col("__lo")
-    ranged = _null_safe_join(per_score, bounds, group).withColumn(
-        "__r",
-        F.when(width > 0, F.least(F.floor((F.col("__s") - F.col("__lo")) / width * AUC_RANGES), F.lit(AUC_RANGES - 1)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop("__lo", "__hi")
-    range_neg = ranged.groupBy(*group, "__r").agg(F.sum("__neg").alias("__rneg"))
-    offsets = range_neg.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__rneg").over(
-                Window.partitionBy(*group).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("__rneg")
-    below_in_range = F.coalesce(
-        F.sum("__neg").over(
-            Window.partitionBy(*group, "__r").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
+    shares = F.array(*[F.lit(i / SCORE_RANGES) for i in range(1, SCORE_RANGES)])
+    cuts = per_score.groupBy(*group).agg(F.percentile_approx("__s", shares).alias("__cuts"))
+    range_of = F.size(F.filter("__cuts", lambda cut: cut < F.col("__s")))
+    ranged = _null_safe_join(per_score, cuts, group).withColumn("__r", range_of).drop("__cuts")
+
+    earlier = Window.partitionBy(*group).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*group, "__r")
+        .agg(F.sum("__pos").alias("__rp"), F.sum("__neg").alias("__rn"))
+        .select(*group, "__r", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in ("__rp", "__rn")])
+    )
+    lower = Window.partitionBy(*group, "__r").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumns(
+        {f"{c}_within": F.coalesce(F.sum(c).over(lower), F.lit(0)) for c in ("__pos", "__neg")}
     )
-    contrib = (
-        _null_safe_join(ranged, offsets, group + ["__r"])
-        .withColumn("__below", F.col("__off") + below_in_range)
-        .withColumn(
-            "__pairs2",
-            (F.col("__pos").cast("decimal(38,0)") * (2 * F.col("__below") + F.col("__neg")).cast("decimal(38,0)")),
-        )
+    return _null_safe_join(within, offsets, group + ["__r"]).select(
+        *group, "__s", "__pos", "__neg",
+        (F.col("__rp0") + F.col("__pos_within")).alias("__pos_below"),
+        (F.col("__rn0") + F.col("__neg_within")).alias("__neg_below"),
     )
-    agg = contrib.groupBy(*group).agg(
-        F.sum("__pairs2").alias("__num2"),
-        F.sum("__pos").alias("__P"),
-        F.sum("__neg").alias("__N"),
+
+
+def auc_from(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Exact ROC AUC per group from per-score counts; every group of ``counts`` is
+    returned, with NULL when it lacks a scored positive or negative row. The pair
+    count is summed as an exact decimal."""
+    pairs = F.col("__pos").cast("decimal(38,0)") * (2 * F.col("__neg_below") + F.col("__neg")).cast("decimal(38,0)")
+    agg = ranked_scores(counts, group).groupBy(*group).agg(
+        F.sum(pairs).alias("__num2"), F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N")
     )
     auc = F.when(
         (F.col("__P") > 0) & (F.col("__N") > 0),
         F.col("__num2").cast("double") / (2.0 * F.col("__P").cast("double") * F.col("__N").cast("double")),
     )
-    out = agg.select(*group, auc.alias("roc_auc"))
-    return _with_all_groups(counts, out, group)
+    return _with_all_groups(counts, agg.select(*group, auc.alias("roc_auc")), group)
 
 
 def _with_all_groups(df: DataFrame, out: DataFrame, group: list[str]) -> DataFrame:

@@ -1,10 +1,9 @@
 """Experiments: model search, tuning, family comparison, the train experiment, the
 feature-set ablation and greedy forward selection.
 
-A search over one list of columns is memoised per session and published as tables
-in a folder named after the input version, the columns and the candidate grid, so the
-train experiment, the comparison, the ablation and the jobs that score with the saved
-winner share one search per input version.
+A search over one list of columns is memoised within a session until its tables are
+written anew, so the train experiment, the comparison and the ablation share it. Later
+sessions search again; a saved winner is scored by giving its folder to the scoring jobs.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from spark_tabular.functions import metrics as M
 from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
-from spark_tabular.plans.prepared import prepared_from_dir
+from spark_tabular.plans.prepared import prepared_from_dir, source_key
 from spark_tabular.session import path_exists, scratch_path
 from spark_tabular.sources.readers import read_table, table_path
 from spark_tabular.spec import DEFAULT_THRESHOLDS, METRICS, TRIPS, TableSpec
@@ -116,8 +115,8 @@ _ENCODINGS: dict[tuple, Encodings] = {}
 
 
 def encodings_for(spark: SparkSession, data_dir: str) -> Encodings:
-    """Fold and full-training encodings of all features, fitted once per session."""
-    key = (id(spark.sparkContext), data_dir, spark.sparkContext.getCheckpointDir())
+    """Fold and full-training encodings of all features, fitted once per session and input."""
+    key = source_key(spark, table_path(data_dir, "transit_trips"))
     with _LOCK:
         hit = _ENCODINGS.get(key)
     if hit is not None:
@@ -135,9 +134,13 @@ def encodings_for(spark: SparkSession, data_dir: str) -> Encodings:
 
 def comparison_for(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
                    include_optional: bool = False) -> Comparison:
+    """The search over ``columns`` (all features by default), run once per session and input."""
     enc = encodings_for(spark, data_dir)
+    if columns is not None and set(columns) == set(enc.features):
+        columns = None
     cols = list(columns) if columns is not None else list(enc.features)
-    key = (id(spark.sparkContext), data_dir, tuple(cols), include_optional, spark.sparkContext.getCheckpointDir())
+    tables = [table_path(data_dir, name) for name in ("transit_trips", "model_grid")]
+    key = source_key(spark, *tables) + (tuple(cols), include_optional)
     with _LOCK:
         hit = _SEARCHES.get(key)
     if hit is not None:
@@ -160,70 +163,13 @@ def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.label_frame(spark, candidates_for(spark, data_dir, n))
 
 
-@dataclass
-class PublishedSearch:
-    """A finished search as written tables: per-candidate fold means, the family
-    comparison, and the winner."""
-
-    cv: DataFrame
-    table: DataFrame
-    winner: S.Winner
-
-
-def _grid_digest(cands: list[S.Candidate]) -> str:
-    import hashlib
-
-    text = json.dumps([(c.candidate_id, c.family, c.params, c.selector, c.k) for c in cands])
-    return hashlib.md5(text.encode()).hexdigest()[:12]
-
-
-def _search_folder(spark: SparkSession, data_dir: str, columns: list[str] | None,
-                   cands: list[S.Candidate]) -> str:
-    import hashlib
-
-    from spark_tabular.session import checkpoint_dir
-
-    cols = hashlib.md5(json.dumps(columns).encode()).hexdigest()[:12]
-    return (f"{checkpoint_dir(spark)}/spark_tabular/"
-            f"search-{_source_digest(spark, data_dir)}-{cols}-{_grid_digest(cands)}")
-
-
-def published_search(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
-                     include_optional: bool = False) -> PublishedSearch:
-    """The search over ``columns`` (all features by default), run once per input
-    version: its tables are written to a folder named after the inputs' identity and
-    the columns, and later jobs on unchanged inputs read them back."""
-
-    features = raw_features(spark, data_dir)
-    if columns is not None and set(columns) == set(features):
-        # Every feature: the same search as the default one.
-        columns = None
-    n = len(columns) if columns is not None else len(features)
-    cands = candidates_for(spark, data_dir, n, include_optional)
-    by_id = {c.candidate_id: c for c in cands}
-    base = _search_folder(spark, data_dir, columns, cands)
-    if not path_exists(spark, f"{base}/_COMPLETE"):
-        c = comparison_for(spark, data_dir, columns, include_optional)
-        c.search.cv.write.mode("overwrite").parquet(f"{base}/cv")
-        c.table.write.mode("overwrite").parquet(f"{base}/comparison")
-        w = c.winner
-        spark.createDataFrame(
-            [(w.candidate.candidate_id, w.refit_metric, w.cv_score)],
-            "candidate_id int, refit_metric string, cv_score double",
-        ).write.mode("overwrite").parquet(f"{base}/winner")
-        spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(f"{base}/_COMPLETE")
-    w = spark.read.parquet(f"{base}/winner").first()
-    winner = S.Winner(by_id[w["candidate_id"]], w["refit_metric"], w["cv_score"])
-    return PublishedSearch(spark.read.parquet(f"{base}/cv"), _sorted(spark.read.parquet(f"{base}/comparison")),
-                           winner)
-
-
 def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_search(spark, data_dir).cv.orderBy("candidate_id")
+    return comparison_for(spark, data_dir).search.cv.orderBy("candidate_id")
 
 
 def tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = published_search(spark, data_dir).winner
+    """The search's winner, which the comparison has refitted on all training trips."""
+    w = comparison_for(spark, data_dir).winner
     row = [(w.candidate.candidate_id, w.candidate.family, S.best_params(w.candidate), w.refit_metric, w.cv_score)]
     return spark.createDataFrame(
         row, "candidate_id int, model_name string, best_params string, refit_metric string, cv_score double"
@@ -234,7 +180,7 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The family comparison, written as CSV (nested values as JSON text)."""
     from spark_tabular.sources.writers import write_csv
 
-    table = published_search(spark, data_dir).table
+    table = comparison_for(spark, data_dir).table
     write_csv(table, out_dir or scratch_path(spark, "model-comparison"))
     return table
 
@@ -272,56 +218,20 @@ class TrainResult:
     model_path: str
 
 
-_TRAINED: dict[tuple, TrainResult] = {}
-
-
-def _source_digest(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the inputs of a train run: the trip export and the model grid,
-    by path, size and modification time."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in ("transit_trips", "model_grid", "quality_thresholds"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            st = fs.getFileStatus(path)
-            parts.append(f"{fs.makeQualified(path).toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.md5("\n".join(parts).encode()).hexdigest()
-
-
-def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
+def train_experiment_result(spark: SparkSession, data_dir: str, store: str | None = None) -> TrainResult:
     """Search, refit the winner on all training trips, score the holdout, apply the
-    quality gate, save the winner's pipeline and write the comparison and metrics.
-
-    The outputs go to a folder named after the inputs' identity under the
-    checkpoint folder; a later run on unchanged inputs reuses the saved winner."""
-    from spark_tabular.session import checkpoint_dir
+    quality gate, save the winner's pipeline, write the comparison and metrics and log
+    the run to the run store at ``store`` (a new one by default)."""
     from spark_tabular.sources.tracking import search_params
     from spark_tabular.sources.writers import write_csv, write_json_lines
 
-    key = (id(spark.sparkContext), data_dir, spark.sparkContext.getCheckpointDir())
-    with _LOCK:
-        hit = _TRAINED.get(key)
-    if hit is not None:
-        return hit
-    grid = _grid_digest(candidates_for(spark, data_dir, len(raw_features(spark, data_dir))))
-    base = f"{checkpoint_dir(spark)}/spark_tabular/trained-{_source_digest(spark, data_dir)}-{grid}"
-    if path_exists(spark, f"{base}/_COMPLETE"):
-        res = TrainResult(spark.read.parquet(f"{base}/summary"), spark.read.parquet(f"{base}/comparison"),
-                          f"{base}/model")
-        with _LOCK:
-            _TRAINED[key] = res
-        return res
-    c = published_search(spark, data_dir)
+    c = comparison_for(spark, data_dir)
     full = encodings_for(spark, data_dir).full
     fm = S.refit(full, c.winner.candidate, TRIPS)
     hold = S.holdout_frame(full, fm).withColumn("g", F.lit(1))
     ev = M.evaluate(hold, ["g"], LABEL, "predicted", "score").collect()[0].asDict()
     warnings = quality_warnings({m: ev[m] for m in METRICS}, _thresholds(spark, data_dir))
-    run = f"{base}/run-{scratch_path(spark, 'x').rsplit('-', 1)[-1]}"
+    run = scratch_path(spark, "trained")
     model_path = f"{run}/model"
     fm.pipeline.write().save(model_path)
     write_csv(c.table, f"{run}/model_comparison")
@@ -336,20 +246,12 @@ def train_experiment_result(spark: SparkSession, data_dir: str) -> TrainResult:
     write_json_lines(report, f"{run}/classification_report")
     params = search_params(w.candidate.family, json.loads(S.best_params(w.candidate)), w.refit_metric, w.cv_score)
     _log_outcome(spark, f"train - {w.candidate.family}", "train", {m: ev[m] for m in METRICS}, params, c.table,
-                 [model_path, f"{run}/model_comparison", f"{run}/metrics"])
-    # Publish for reuse: the saved winner, its summary and the comparison.
-    fm.pipeline.write().overwrite().save(f"{base}/model")
-    summary.write.mode("overwrite").parquet(f"{base}/summary")
-    c.table.write.mode("overwrite").parquet(f"{base}/comparison")
-    spark.createDataFrame([(run,)], "run string").write.mode("overwrite").parquet(f"{base}/_COMPLETE")
-    res = TrainResult(summary, c.table, f"{base}/model")
-    with _LOCK:
-        _TRAINED[key] = res
-    return res
+                 [model_path, f"{run}/model_comparison", f"{run}/metrics"], store)
+    return TrainResult(summary, c.table, model_path)
 
 
-def train_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_experiment_result(spark, data_dir).summary
+def train_experiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return train_experiment_result(spark, data_dir, store).summary
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,21 +267,17 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGISTIC_C1 = S.Candidate(1, MD.LOGISTIC, (("C", "1.0"),), "passthrough", None)
 
 
-def cross_val_score_of(enc: Encodings, columns: list[str], spec: TableSpec = TRIPS,
-                       workers: int | None = None) -> DataFrame:
+def cross_val_score(spark: SparkSession, data_dir: str,
+                    columns: tuple[str, ...] = ("traffic_congestion_index", "weather_condition")) -> DataFrame:
     """Per-fold roc_auc of balanced logistic regression (C = 1, no selection) on the
-    given raw columns, plus the fold mean (fold NULL)."""
-    res = S.grid_search_cv(enc.prepared, enc.features, [LOGISTIC_C1], spec, workers, enc.folds, list(columns))
+    given raw columns, plus the fold mean (fold NULL). Only these columns are encoded."""
+    prepared = prepared_from_dir(spark, data_dir).select(KEY, LABEL, *columns, "part", "fold")
+    res = S.grid_search_cv(prepared, list(columns), [LOGISTIC_C1], folds=S.prepare_folds(prepared, list(columns)))
     per = res.fold_metrics.select(F.col("fold").cast("int").alias("fold"), "roc_auc")
     mean = res.cv.select(F.lit(None).cast("int").alias("fold"), F.col("cv_roc_auc").alias("roc_auc"))
     return per.unionByName(mean)
 
 
-def cross_val_score(spark: SparkSession, data_dir: str,
-                    columns: tuple[str, ...] = ("traffic_congestion_index", "weather_condition")) -> DataFrame:
-    return cross_val_score_of(encodings_for(spark, data_dir), list(columns))
-
-
 # -- logging experiment outcomes ---------------------------------------------------
 
 
@@ -409,7 +307,7 @@ def ablation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = all_feature_sets(read_table(spark, data_dir, "feature_sets"))
     parts = None
     for name, cols in sets.items():
-        c = published_search(spark, data_dir, cols)
+        c = comparison_for(spark, data_dir, cols)
         part = c.table.select(
             F.lit(name).alias("feature_set"), F.lit(len(cols)).cast("int").alias("feature_count"),
             F.lit(json.dumps(cols)).alias("features"), "*", F.col("model_name").alias("best_model"),
@@ -418,7 +316,7 @@ def ablation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sorted(parts, ABLATION_SCHEMA_ORDER)
 
 
-def ablation_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def ablation_experiment(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The ablation table, written as CSV and logged as a run named after its best row."""
     from spark_tabular.sources.writers import write_csv
 
@@ -431,7 +329,7 @@ def ablation_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = {m: top[m] for m in METRICS}
     params = {"best_feature_set": top["feature_set"], "best_model": top["model_name"], "feature_sets": n_sets}
     _log_outcome(spark, f"ablation - {top['feature_set']} - {top['model_name']}", "ablation", metrics, params,
-                 table, [f"{base}/ablation_results"])
+                 table, [f"{base}/ablation_results"], store)
     return table
 
 
@@ -510,14 +408,14 @@ FORWARD_SCHEMA = (
 )
 
 
-def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_selection(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Selection history, with the holdout metrics of the search winner on the
     chosen columns repeated on every row; written as CSV and logged as a run."""
     from spark_tabular.sources.writers import write_csv
 
     history = forward_selection_history(spark, data_dir)
     cols = [c for _, c, _ in history]
-    c = published_search(spark, data_dir, cols)
+    c = comparison_for(spark, data_dir, cols)
     full = encodings_for(spark, data_dir).full
     fm = S.refit(full, c.winner.candidate, TRIPS, set(cols))
     hold = S.holdout_frame(full, fm).withColumn("g", F.lit(1))
@@ -531,5 +429,15 @@ def forward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(out, f"{base}/forward_selection_history")
     params = {"selected_features": ", ".join(cols), "selected_feature_count": len(cols), "selection_metric": "roc_auc"}
     _log_outcome(spark, f"forward_selection - {c.winner.candidate.family}", "forward_selection",
-                 {m: ev[m] for m in METRICS}, params, c.table, [f"{base}/forward_selection_history"])
+                 {m: ev[m] for m in METRICS}, params, c.table, [f"{base}/forward_selection_history"], store)
     return out
+
+
+EXPERIMENTS = {"train": train_experiment, "ablation": ablation_experiment, "forward_selection": forward_selection}
+
+
+def run_experiment(spark: SparkSession, data_dir: str, mode: str, store: str | None = None) -> DataFrame:
+    """Run the experiment called ``mode`` and log it to the run store at ``store``, where later runs find it."""
+    if mode not in EXPERIMENTS:
+        raise ValueError(f"unknown experiment {mode!r}; there are {', '.join(sorted(EXPERIMENTS))}")
+    return EXPERIMENTS[mode](spark, data_dir, store)

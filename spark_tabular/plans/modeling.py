@@ -14,9 +14,9 @@ from spark_tabular.operators import features as FT
 from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
 from spark_tabular.operators.prepare import route_by_type as route
-from spark_tabular.plans.prepared import prepared_from_dir
+from spark_tabular.plans.prepared import prepared_from_dir, source_key
 from spark_tabular.session import scratch_path
-from spark_tabular.sources.readers import TRIP_SCHEMA, read_table
+from spark_tabular.sources.readers import TRIP_SCHEMA, read_table, table_path
 from spark_tabular.spec import TRIPS
 
 KEY, LABEL = TRIPS.key, TRIPS.label
@@ -44,8 +44,8 @@ def feature_list(prepared: DataFrame) -> list[str]:
 
 def fitted_default(spark: SparkSession, data_dir: str) -> Fitted:
     """Preprocessing and encoded-column statistics fitted on all training trips
-    (memoised per session and folder)."""
-    key = (id(spark.sparkContext), data_dir, spark.sparkContext.getCheckpointDir())
+    (memoised per session until the trips are written anew)."""
+    key = source_key(spark, table_path(data_dir, "transit_trips"))
     with _LOCK:
         if key not in _FITTED:
             prepared = prepared_from_dir(spark, data_dir)
@@ -72,9 +72,10 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    numeric = [r[0] for r in route(f.train.select(*feature_list(f.prepared)).schema) if r[2] == "numeric"]
-    cleaned = f.train.select(*[F.expr(FT.clean_numeric_sql(f.train.schema, c, TRIPS)).alias(c) for c in numeric])
+    """Fill values of the numeric features from one pass over the training trips."""
+    train = prepared_from_dir(spark, data_dir).filter(F.col("part") == "train")
+    numeric = [r[0] for r in route(train.select(*feature_list(train)).schema) if r[2] == "numeric"]
+    cleaned = train.select(*[F.expr(FT.clean_numeric_sql(train.schema, c, TRIPS)).alias(c) for c in numeric])
     med = approx_medians(cleaned, numeric)
     rows = [(c, v) for c, v in med.items() if v is not None]
     return spark.createDataFrame(rows, "column_name string, fill_value double")
@@ -163,8 +164,8 @@ def preprocessing_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    return f.train.select(KEY, LABEL, MD.balanced_weight_expr(f.counts, LABEL).alias("weight"))
+    train = prepared_from_dir(spark, data_dir).filter(F.col("part") == "train")
+    return train.select(KEY, LABEL, MD.balanced_weight_expr(MD.class_counts(train, LABEL), LABEL).alias("weight"))
 
 
 def fit_family(spark: SparkSession, data_dir: str, family: str, params: dict[str, str],

@@ -9,7 +9,6 @@ rather than re-running the lineage.
 from __future__ import annotations
 
 import math
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from spark_tabular.operators.prepare import prepare_features
 from spark_tabular.operators.quality import quarantine_invalid_trips
 from spark_tabular.operators.split import assign_parts
-from spark_tabular.session import scratch_path
+from spark_tabular.session import input_stamp, scratch_path
 from spark_tabular.sources.readers import read_labeled, table_path
 from spark_tabular.spec import TRIPS, TableSpec
 
@@ -28,9 +27,10 @@ _LOCK = threading.Lock()
 _WRITTEN: dict[tuple, str] = {}
 
 
-def _source_key(spark: SparkSession, source: str) -> tuple:
-    stamp = os.path.getmtime(source) if os.path.exists(source) else None
-    return (id(spark.sparkContext), source, stamp, spark.sparkContext.getCheckpointDir())
+def source_key(spark: SparkSession, *sources: str) -> tuple:
+    """Names what a session derives from these tables; changes when one of them is written anew."""
+    stamps = tuple((source, input_stamp(spark, source)) for source in sources)
+    return (id(spark.sparkContext), spark.sparkContext.getCheckpointDir(), stamps)
 
 
 def write_prepared(spark: SparkSession, source: str, path: str, spec: TableSpec = TRIPS) -> None:
@@ -52,7 +52,7 @@ def write_prepared(spark: SparkSession, source: str, path: str, spec: TableSpec
 
 def prepared_trips(spark: SparkSession, source: str, spec: TableSpec = TRIPS) -> DataFrame:
     """The prepared table of ``source``, written once per session and reused."""
-    key = _source_key(spark, source) + (spec,)
+    key = source_key(spark, source) + (spec,)
     with _LOCK:
         path = _WRITTEN.get(key)
         if path is None:

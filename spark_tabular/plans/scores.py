@@ -292,3 +292,60 @@ WITH s AS (
 SELECT run_id, split, CAST(1 + (10 * b) // m AS INTEGER) AS decile, count(*) AS n, avg(score) AS mean_score, avg(delayed) AS delayed_share
 FROM r GROUP BY ALL
 """
+
+
+# Cutoffs whose F1 differs by no more than this count as equally good.
+SAME_F1 = 1e-9
+
+
+def decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the score cutoff with the best macro F1 in cross-validation, and its holdout quality.
+
+    A row is predicted delayed when its score reaches the cutoff; of equally good cutoffs the largest is
+    taken. Holdout rows never influence it. Rows without a score are left out.
+    """
+    scored = stored_scores(spark, data_dir).filter("score is not null and not isnan(score)")
+    run = ["run_id"]
+    at = M.ranked_scores(M.score_counts(scored.filter("split = 'cv'"), run, "delayed", "predicted"), run)
+    totals = at.groupBy(*run).agg(F.sum("__pos").alias("p"), F.sum("__neg").alias("n"))
+    cutoffs = at.join(totals, run).select(
+        *run, F.col("__s").alias("threshold"),
+        F.col("__neg_below").alias("tn"), (F.col("n") - F.col("__neg_below")).alias("fp"),
+        F.col("__pos_below").alias("fn"), (F.col("p") - F.col("__pos_below")).alias("tp"),
+    ).select(*run, "threshold", M.f1_macro_expr().alias("cv_f1_macro"))
+    highest = cutoffs.groupBy(*run).agg(F.max("cv_f1_macro").alias("highest"))
+    best = cutoffs.join(highest, run).filter(F.col("cv_f1_macro") >= F.col("highest") - SAME_F1).groupBy(*run).agg(
+        F.max("threshold").alias("threshold"), F.max_by("cv_f1_macro", "threshold").alias("cv_f1_macro")
+    )
+    holdout = scored.filter("split = 'holdout'").join(best, run).withColumn("above", (F.col("score") >= F.col("threshold")).cast("int"))
+
+    def quality(prediction: str, name: str) -> DataFrame:
+        return M.confusion_counts(holdout, run, "delayed", prediction).select(*run, F.col("n").alias(f"n_{prediction}"), M.f1_macro_expr().alias(name))
+
+    out = best.join(quality("above", "holdout_f1_macro"), run, "left").join(quality("predicted", "stored_f1_macro"), run, "left")
+    return out.select(
+        *run, "threshold", "cv_f1_macro", F.coalesce("n_above", F.lit(0)).alias("n_holdout"), "holdout_f1_macro", "stored_f1_macro"
+    )
+
+
+_F1_MACRO = "coalesce(list_avg([2 * {tp} / nullif(2 * {tp} + {fp} + {fn}, 0), 2 * {tn} / nullif(2 * {tn} + {fp} + {fn}, 0)]), 0)"
+_HOLDOUT_F1 = _F1_MACRO.format(
+    tp="count(*) FILTER (WHERE delayed = 1 AND {p} = 1)", fp="count(*) FILTER (WHERE delayed = 0 AND {p} = 1)",
+    fn="count(*) FILTER (WHERE delayed = 1 AND {p} = 0)", tn="count(*) FILTER (WHERE delayed = 0 AND {p} = 0)",
+)
+
+DECISION_THRESHOLD_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM trip_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+c AS (SELECT run_id, score, sum(delayed) AS pos, sum(1 - delayed) AS neg FROM s WHERE split = 'cv' GROUP BY ALL),
+a AS (SELECT run_id, score, sum(pos) OVER up AS tp, sum(neg) OVER up AS fp,
+             sum(pos) OVER r - sum(pos) OVER up AS fn, sum(neg) OVER r - sum(neg) OVER up AS tn
+      FROM c WINDOW up AS (PARTITION BY run_id ORDER BY score DESC), r AS (PARTITION BY run_id)),
+f AS (SELECT run_id, score, {_F1_MACRO.format(tp="tp", fp="fp", fn="fn", tn="tn")} AS f1 FROM a),
+t AS (SELECT run_id, max(score) AS threshold, arg_max(f1, score) AS cv_f1_macro
+      FROM (SELECT *, max(f1) OVER (PARTITION BY run_id) AS best FROM f) x WHERE f1 >= best - 1e-9 GROUP BY run_id),
+h AS (SELECT run_id, count(*) AS n_holdout, {_HOLDOUT_F1.format(p="CAST(score >= threshold AS INT)")} AS holdout_f1_macro,
+             {_HOLDOUT_F1.format(p="predicted")} AS stored_f1_macro
+      FROM s JOIN t USING (run_id) WHERE split = 'holdout' GROUP BY run_id)
+SELECT run_id, threshold, cv_f1_macro, coalesce(n_holdout, 0) AS n_holdout, holdout_f1_macro, stored_f1_macro
+FROM t LEFT JOIN h USING (run_id)
+"""

@@ -70,6 +70,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def input_stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Files, bytes and latest change of a table, which tell whether it was written anew."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    count = size = latest = 0
+    while files.hasNext():
+        file = files.next()
+        count, size, latest = count + 1, size + file.getLen(), max(latest, file.getModificationTime())
+    return count, size, latest
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
