@@ -1,125 +1,50 @@
-"""Column statistics: exact medians by sketch narrowing, and approximate medians.
+"""Column statistics: exact medians by ranked ranges, and approximate medians.
 
-``exact_medians`` finds the two middle values of every column without holding a
-column in one place. A quantile sketch (``percentile_approx``) brackets the middle
-ranks; a counting pass fixes the exact number of values below the bracket; when the
-bracket holds few enough values, their histogram (value, count) is collected and
-walked. A bracket that is still too large is narrowed again by a sketch over only
-its rows, which shrinks it by about ``accuracy / 4`` each round. Every pass is one
-grouped aggregation over all columns at once.
+``exact_medians`` counts the rows of each distinct value and takes running totals in two
+levels: quantiles cut a column's distinct values into ranges, and only the ranges that hold
+the middle ranks are summed value by value. At most two values of each column reach the
+driver, and no task holds a whole column.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10000
-HISTOGRAM_LIMIT = 200000
+RANGES = 1024
 
 
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(c, x): one row per non-NULL, non-NaN value of each column, as double."""
+def _value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(c, x, n): rows of each distinct non-NULL, non-NaN value of each column, as double."""
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols])
-    return (
-        df.select(F.explode(pairs).alias("p"))
-        .select("p.c", "p.x")
-        .filter(F.col("x").isNotNull() & ~F.isnan(F.col("x")))
-    )
-
-
-def _value_at(hist: list[tuple[float, int]], below: int, rank: int) -> float:
-    pos = below
-    for v, n in hist:
-        pos += n
-        if pos >= rank:
-            return v
-    raise AssertionError("rank outside the bracket")
+    values = df.select(F.explode(pairs).alias("p")).select("p.c", "p.x")
+    return values.filter(F.col("x").isNotNull() & ~F.isnan("x")).groupBy("c", "x").agg(F.count("*").alias("n"))
 
 
-def exact_medians(df: DataFrame, cols: list[str], accuracy: int = SKETCH_ACCURACY,
-                  histogram_limit: int = HISTOGRAM_LIMIT) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: list[str], ranges: int = RANGES) -> dict[str, float | None]:
     """Exact median of each column over its non-NULL values (the mean of the two
     middle values for an even count); None for a column without values."""
     if not cols:
         return {}
-    spark = df.sparkSession
-    long = _long(df, cols)
-    counts = {r["c"]: int(r["m"]) for r in long.groupBy("c").agg(F.count(F.lit(1)).alias("m")).collect()}
-    out: dict[str, float | None] = {c: None for c in cols if counts.get(c, 0) == 0}
-    # Per column: bracket [lo, hi], values below the bracket, values inside it.
-    state = {
-        c: {"lo": -math.inf, "hi": math.inf, "below": 0, "inside": counts[c],
-            "r1": (counts[c] + 1) // 2, "r2": counts[c] // 2 + 1}
-        for c in cols if counts.get(c, 0) > 0
-    }
-    while state:
-        small = [c for c, s in state.items() if s["inside"] <= histogram_limit]
-        if small:
-            br = spark.createDataFrame(
-                [(c, state[c]["lo"], state[c]["hi"]) for c in small], "c string, lo double, hi double"
-            )
-            hist_rows = (
-                long.join(F.broadcast(br), "c")
-                .filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-                .groupBy("c", "x").agg(F.count(F.lit(1)).alias("n"))
-                .collect()
-            )
-            hists: dict[str, list[tuple[float, int]]] = {c: [] for c in small}
-            for r in hist_rows:
-                hists[r["c"]].append((r["x"], int(r["n"])))
-            for c in small:
-                s = state.pop(c)
-                h = sorted(hists[c])
-                a = _value_at(h, s["below"], s["r1"])
-                b = _value_at(h, s["below"], s["r2"])
-                out[c] = (a + b) / 2.0
-        big = list(state)
-        if not big:
-            break
-        # Narrow: a sketch over the bracket's rows at the middle ranks, with a margin.
-        margin = 2.0 / accuracy
-        br = spark.createDataFrame(
-            [(c, state[c]["lo"], state[c]["hi"]) for c in big], "c string, lo double, hi double"
-        )
-        inside = long.join(F.broadcast(br), "c").filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        aggs = []
-        for i, c in enumerate(big):
-            s = state[c]
-            q1 = max(0.0, (s["r1"] - s["below"]) / s["inside"] - margin)
-            q2 = min(1.0, (s["r2"] - s["below"]) / s["inside"] + margin)
-            aggs.append(
-                F.percentile_approx(F.when(F.col("c") == c, F.col("x")), F.array(F.lit(q1), F.lit(q2)), accuracy)
-                .alias(f"q{i}")
-            )
-        qs = inside.agg(*aggs).collect()[0]
-        for i, c in enumerate(big):
-            lo, hi = qs[f"q{i}"]
-            state[c]["nlo"], state[c]["nhi"] = lo, hi
-        br2 = spark.createDataFrame(
-            [(c, state[c]["nlo"], state[c]["nhi"]) for c in big], "c string, lo double, hi double"
-        )
-        cnt = {
-            r["c"]: (int(r["below"]), int(r["inside"]))
-            for r in long.join(F.broadcast(br2), "c")
-            .groupBy("c")
-            .agg(
-                F.count_if(F.col("x") < F.col("lo")).alias("below"),
-                F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
-            )
-            .collect()
-        }
-        for c in big:
-            below, ins = cnt[c]
-            s = state[c]
-            if below < s["r1"] and below + ins >= s["r2"] and ins < s["inside"]:
-                s.update(lo=s["nlo"], hi=s["nhi"], below=below, inside=ins)
-            else:
-                # The sketch missed or did not shrink the bracket: histogram it as is.
-                histogram_limit = max(histogram_limit, s["inside"])
-    return out
+    counts = _value_counts(df, cols).persist()
+    shares = F.array(*[F.lit(k / ranges) for k in range(1, ranges)])
+    cuts = counts.groupBy("c").agg(F.percentile_approx("x", shares).alias("cuts"), F.sum("n").alias("total"))
+    range_of = F.size(F.filter("cuts", lambda cut: cut < F.col("x")))
+    ranged = counts.join(F.broadcast(cuts), "c").select("c", "x", "n", "total", range_of.alias("r"))
+
+    def holds_middle(before: str, n: str):
+        """Whether rank (total + 1) div 2 or total div 2 + 1 is among the ``n`` rows after ``before``."""
+        return F.expr(f"{before} < total div 2 + 1 and {before} + {n} >= (total + 1) div 2")
+
+    earlier = Window.partitionBy("c").orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
+    middle = ranged.groupBy("c", "r", "total").agg(F.sum("n").alias("rows")).withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    middle = middle.filter(holds_middle("start", "rows")).select("c", "r", "start")
+    lower = Window.partitionBy("c", "r").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.join(F.broadcast(middle), ["c", "r"]).withColumn("before", F.col("start") + F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    found = placed.filter(holds_middle("before", "n")).groupBy("c").agg(((F.min("x") + F.max("x")) / 2).alias("median")).collect()
+    counts.unpersist()
+    return dict.fromkeys(cols) | {r["c"]: r["median"] for r in found}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = SKETCH_ACCURACY) -> dict[str, float | None]:

@@ -12,10 +12,9 @@ Work that Catalyst cannot share between separate fits is shared here:
 * candidates whose selected columns coincide (no selection and ``k='all'``, or a
   ``k`` at least the number of columns) are one fit;
 * baselines need only the fold's class counts;
-* ensembles that differ only in their number of trees or rounds are one fit of the
-  largest size: a forest's first N trees are an N-tree forest and a boosted model's
-  first N rounds are the N-round model, so each smaller size is scored from a prefix
-  of the trees, exactly and without refitting.
+* boosted models that differ only in their number of rounds are one fit of the largest
+  size: the first N rounds are the N-round model, so each smaller size is scored from a
+  prefix of the trees, exactly and without refitting. Forests are fitted at every size.
 
 Independent fits are submitted concurrently from a bounded pool of driver threads;
 every fit is itself a distributed MLlib job. Each fit scores its held-out fold and
@@ -31,8 +30,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +40,8 @@ from spark_tabular.operators import models as MD
 from spark_tabular.session import scratch_path
 from spark_tabular.spec import METRICS, TRIPS, TableSpec
 
-# Parameter that sets the ensemble size, per family: smaller sizes are prefixes.
+# Parameter that sets the number of rounds, per boosted family: smaller sizes are prefixes.
 PREFIX_PARAM = {
-    MD.FOREST: "n_estimators",
-    MD.EXTRA: "n_estimators",
     MD.BOOSTING: "n_estimators",
     MD.HIST_BOOSTING: "max_iter",
     MD.BOOST_ROUNDS_DEPTH: "n_estimators",
@@ -219,38 +215,15 @@ def plan_tasks(fd: FoldData, cands: list[Candidate], sources: set[str] | None =
     return sorted(groups.values(), key=lambda t: -max(t.variants))
 
 
-def _prefix_scores(model, df: DataFrame, sizes: list[int]) -> tuple[DataFrame, dict[int, tuple[Column, Column]]]:
+def _prefix_scores(model: GBTClassificationModel, df: DataFrame, sizes: list[int]) -> tuple[DataFrame, dict[int, tuple[Column, Column]]]:
     """Per-tree outputs chained in one projection, summed over each prefix."""
-    trees = model.trees
-    out = df
+    out, acc = df, F.lit(0.0)
     cols: dict[int, tuple[Column, Column]] = {}
-    if isinstance(model, GBTClassificationModel):
-        w = model.treeWeights
-        for i, tr in enumerate(trees[: max(sizes)]):
-            out = tr.copy().setPredictionCol(f"__t{i}").transform(out)
-        acc = None
-        for i in range(max(sizes)):
-            term = F.col(f"__t{i}") * F.lit(float(w[i]))
-            acc = term if acc is None else acc + term
-            if i + 1 in sizes:
-                margin = acc
-                cols[i + 1] = ((margin > 0).cast("int"), 1.0 / (1.0 + F.exp(-2.0 * margin)))
-        return out, cols
-    for i, tr in enumerate(trees[: max(sizes)]):
-        out = (
-            tr.copy()
-            .setProbabilityCol(f"__t{i}")
-            .setRawPredictionCol("")
-            .setPredictionCol("")
-            .transform(out)
-        )
-    acc = None
-    for i in range(max(sizes)):
-        term = vector_to_array(F.col(f"__t{i}"))[1]
-        acc = term if acc is None else acc + term
+    for i, (tree, weight) in enumerate(zip(model.trees[: max(sizes)], model.treeWeights)):
+        out = tree.copy().setPredictionCol(f"__t{i}").transform(out)
+        acc = acc + F.col(f"__t{i}") * F.lit(float(weight))
         if i + 1 in sizes:
-            mean = acc / float(i + 1)
-            cols[i + 1] = ((mean > 0.5).cast("int"), mean)
+            cols[i + 1] = ((acc > 0).cast("int"), 1.0 / (1.0 + F.exp(-2.0 * acc)))
     return out, cols
 
 

@@ -215,7 +215,8 @@ def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_scores(spark, data_dir, MD.EXTRA, {"n_estimators": "100", "max_depth": "8"})
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 rounds of boosted depth-3 trees on log-loss, starting from a first tree of full weight."""
     return holdout_scores(
         spark, data_dir, MD.BOOSTING, {"n_estimators": "100", "learning_rate": "0.1", "max_depth": "3"}
     )

@@ -17,8 +17,8 @@ def test_exact_medians_match_python(spark):
     even = [float(v) for v in range(10)]
     rows = [(None if v is None else float(v), even[i % 10] if i < 10 else None) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "a double, b double")
-    # A tiny histogram limit forces the sketch-narrowing rounds.
-    got = exact_medians(df, ["a", "b"], accuracy=100, histogram_limit=50)
+    got = exact_medians(df, ["a", "b"], ranges=7)
+    assert got == exact_medians(df, ["a", "b"])
     a = sorted(float(v) for v in vals if v is not None)
     m = len(a)
     expect = (a[(m - 1) // 2] + a[m // 2]) / 2

@@ -54,7 +54,7 @@ def test_logistic_coefficients_match_newton_solution(spark, sf0001):
         (modeling.decision_tree, 0.66),
         (modeling.random_forest, 0.72),
         (modeling.extra_trees, 0.70),
-        (modeling.gradient_boosting, 0.72),
+        (modeling.boosted_trees, 0.72),
         (modeling.hist_gradient_boosting, 0.72),
     ],
     ids=["default", "tree", "forest", "extra", "boosting", "hist"],
