@@ -260,15 +260,17 @@ def _group_max(owner: np.ndarray, values: np.ndarray) -> tuple[list[int], np.nda
     return owner[starts].tolist(), np.maximum.reduceat(values, starts)
 
 
-def fit_toxicity(labelled: DataFrame, max_docs: int = 4000, max_words: int = 5000) -> Network:
-    """Train on about ``max_docs`` rows of ``labelled`` (doc_id, text, toxic), half of them toxic if there are
-    as many, chosen by a hash of doc_id. Texts of more than ``max_words`` words are left out of training only."""
-    usable = labelled.where("text is not null and toxic in (0, 1)")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_words: int = 5000) -> Network:
+    """Train on about ``max_docs`` rows of ``labels`` (doc_id, toxic), half of them toxic if there are as many,
+    chosen by a hash of doc_id, with their texts from ``docs``. Texts of more than ``max_words`` words are left
+    out of training only. The sample is drawn before the texts are looked up, so no text is shuffled."""
+    usable = labels.where("toxic in (0, 1)")
     n = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = [min(1.0, max_docs / 2 / max(1, n.get(k, 0))) for k in (0, 1)]
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     sample = usable.where(drawn < F.when(F.col("toxic") == 1, int(share[1] * (1 << 30))).otherwise(int(share[0] * (1 << 30))))
-    short = sample.where(F.length("text") <= 20 * max_words).select(binary_text(), F.col("toxic").cast("int").alias("toxic")).toArrow()
+    texts = docs.where(F.length("text") <= 20 * max_words).select("doc_id", binary_text())
+    short = texts.join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id").toArrow()
     texts = [[w.strip(_EDGES) for w in lower_words(t)] for t in short["text"].to_pylist()]
     kept = [k for k, t in enumerate(texts) if 0 < len(t) <= max_words]
     return train([texts[k] for k in kept], short["toxic"].to_numpy()[kept].astype(float))
@@ -290,5 +292,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out: Column = text_id("doc_id") % 5 == 0
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    network = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = fit_toxicity(docs, labels)
     return score_toxicity(docs, network).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -142,7 +142,7 @@ def test_network_gradients():
 def test_toxicity_on_held_out_rows(spark, no_docs):
     rows = [(k, prose(k, 40 + 13 * k % 200) + (" you utter dunce" if k % 3 == 0 else "") + prose(k + 999, 30), int(k % 3 == 0)) for k in range(400)]
     docs = spark.createDataFrame([*rows, (400, None, 0), (401, "", None)], "doc_id long, text string, toxic int")
-    network = toxicity.fit_toxicity(docs.where("doc_id < 300"))
+    network = toxicity.fit_toxicity(docs, docs.where("doc_id < 300").select("doc_id", "toxic"))
     found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, network).collect()}
     right = sum((found[k] >= 0.5) == (k % 3 == 0) for k in range(300, 400))
     assert right >= 95 and 0 <= found[400] <= 1 and found[400] == found[401]
