@@ -1,15 +1,18 @@
 """License scans by conditional compression.
 
-Blocks of lines that may be a license notice are compressed alone and once more with each template as
-a raw Zstandard dictionary. The template that saves the most bytes is the likeliest; the best few are
-then compared word by word, and the one with the fewest differences is reported with them.
+Blocks of lines that may hold license notices are aligned word by word with every template. Where one
+fits, the words are compressed alone and once more with the template as a raw Zstandard dictionary, and it
+counts if that saves bytes. The template that explains most words is reported with its differences; its
+words are taken out, and the rest of the block is searched again until no template fits.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -68,48 +71,91 @@ def candidate_blocks(text: bytes, vocabulary: frozenset[bytes]) -> list[tuple[in
     return blocks
 
 
+def places(template: np.ndarray, words: np.ndarray, most: int) -> list[tuple[int, int, int]]:
+    """Where ``words`` hold the template with at most ``most`` words changed, added or missing: the number of
+    these, start and end, the best end for each start.
+
+    A cell has the fewest changes up to a word and, in its lower 32 bits, where that stretch starts.
+    """
+    one = 1 << 32
+    cells = np.arange(len(words) + 1)
+    ramp = cells * one
+    for word in template:
+        best = cells + one
+        np.minimum(best[1:], cells[:-1] + (words != word) * one, out=best[1:])
+        cells = np.minimum.accumulate(best - ramp) + ramp
+    changed, start = cells >> 32, cells & (one - 1)
+    ends = np.flatnonzero((changed <= min(most, len(template) - 1)) & (start < np.arange(len(cells))))
+    ends = ends[np.lexsort((-ends, changed[ends], start[ends]))]
+    ends = ends[np.unique(start[ends], return_index=True)[1]]
+    return list(zip(changed[ends].tolist(), start[ends].tolist(), ends.tolist(), strict=True))
+
+
 class LicenseScanner:
     def __init__(self, templates: dict[str, list[str]]):
         self._plain = zstandard.ZstdCompressor(level=9)
         self._templates = []
+        self.vocabulary = frozenset(w for texts in templates.values() for text in texts for w in words_of(text.encode()))
+        self._ids = {w: k for k, w in enumerate(sorted(self.vocabulary))}
         for name, texts in templates.items():
             for text in texts:
                 words = words_of(text.encode())
                 known = zstandard.ZstdCompressionDict(b" ".join(words), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self._templates.append((name, words, zstandard.ZstdCompressor(level=9, dict_data=known)))
-        self.vocabulary = frozenset(w for _, words, _ in self._templates for w in words)
+                ids = np.array([self._ids[w] for w in words])
+                self._templates.append((name, words, ids, Counter(ids.tolist()), zstandard.ZstdCompressor(level=9, dict_data=known)))
 
-    def best(self, block: bytes, finalists: int = 5) -> tuple[str, float, int, int, str] | None:
-        """Name, share of bytes saved, template words, differing words and the differences of the best template."""
-        words = words_of(block)
+    def _saved(self, words: list[bytes], template: int) -> float:
+        """The share of the words' compressed bytes that the template saves."""
         text = b" ".join(words)
         alone = len(self._plain.compress(text))
-        ranked = sorted(((alone - len(c.compress(text))) / alone, -len(t), name, t) for name, t, c in self._templates)[-finalists:]
-        found = []
-        for saved, _, name, template in ranked:
-            # The notice is the part of the block from the first to the last stretch that it shares with the template.
-            match = SequenceMatcher(None, template, words, autojunk=False)
-            shared = [m for m in match.get_matching_blocks() if m.size >= min(2, len(template))]
-            if saved <= 0 or not shared:
+        return (alone - len(self._templates[template][-1].compress(text))) / alone
+
+    def _fitting(self, words: list[bytes], ids: np.ndarray, max_changed: float) -> list[tuple[int, int, int, int, float]]:
+        """Start, end, template, changed words and bytes saved of notices that don't overlap."""
+        present, found = set(ids.tolist()), []
+        for k, (_, template, own, counts, _) in enumerate(self._templates):
+            most = int(max_changed * len(template))
+            # Every word that stays unchanged must be there.
+            if min(len(words), sum(n for w, n in counts.items() if w in present)) >= len(template) - most:
+                found += [(2 * changed - len(template), changed, k, start, end) for changed, start, end in places(own, ids, most)]
+        seen, chosen = np.zeros(len(words), bool), []
+        for _, changed, k, start, end in sorted(found, key=lambda x: (*x[:4], -x[4])):
+            if (saved := self._saved(words[start:end], k)) <= 0:
                 continue
-            first, last = shared[0], shared[-1]
-            own = words[max(0, first.b - first.a) : last.b + last.size + len(template) - last.a - last.size]
-            edits = [
-                ("-" + b" ".join(template[a:b]).decode() if b > a else "") + ("+" + b" ".join(own[c:d]).decode("utf-8", "replace") if d > c else "")
-                for kind, a, b, c, d in SequenceMatcher(None, template, own, autojunk=False).get_opcodes() if kind != "equal"
-            ]
-            changed = sum(max(b - a, d - c) for kind, a, b, c, d in SequenceMatcher(None, template, own, autojunk=False).get_opcodes() if kind != "equal")
-            found.append((changed / len(template), -len(template), name, saved, changed, "; ".join(edits)))
-        if not found:
-            return None
-        _, size, name, saved, changed, edits = min(found)
-        return name, saved, -size, changed, edits
+            # What overlaps a better one waits until that one's words are out, and so does all that overlaps it.
+            if not seen[start:end].any():
+                chosen.append((start, end, k, changed, saved))
+            seen[start:end] = True
+        return sorted(chosen)
+
+    def notices(self, block: bytes, max_changed: float) -> list[tuple[str, float, int, int, str]]:
+        """Name, share of bytes saved, template words, changed words and the differences of each notice, in order."""
+        words = words_of(block)
+        ids = np.array([self._ids.get(w, -1) for w in words])
+        found, rest = [], [(0, len(words))]
+        while rest:
+            first, last = rest.pop()
+            at = first
+            chosen = self._fitting(words[first:last], ids[first:last], max_changed) if first < last else []
+            for start, end, k, changed, saved in chosen:
+                name, template = self._templates[k][:2]
+                own = words[first + start : first + end]
+                edits = [
+                    ("-" + b" ".join(template[a:b]).decode() if b > a else "") + ("+" + b" ".join(own[c:d]).decode() if d > c else "")
+                    for kind, a, b, c, d in SequenceMatcher(None, template, own, autojunk=False).get_opcodes() if kind != "equal"
+                ]
+                found.append((first + start, (name, saved, len(template), changed, "; ".join(edits))))
+                rest.append((at, first + start))
+                at = first + end
+            if chosen:
+                rest.append((at, last))
+        return [notice for _, notice in sorted(found)]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, max_changed: float = 0.2) -> DataFrame:
     """A row for each notice found in ``docs`` (doc_id, text): where it is, its license and how its wording differs.
 
-    ``start_byte`` and ``end_byte`` bound the block of lines. A notice counts if at most ``max_changed`` of the
+    ``start_byte`` and ``end_byte`` bound the block of lines, which may hold several notices. A notice counts if at most ``max_changed`` of the
     template's words are changed, added or missing; ``differences`` lists them, and is empty for the exact
     wording. Documents without a notice, null and empty texts give no row.
     """
@@ -121,9 +167,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             for start, end in candidate_blocks(text, scanners[0].vocabulary):
-                best = scanners[0].best(text[start:end])
-                if best and best[3] <= max_changed * best[2]:
-                    rows.append((doc_id, start, end, *best))
+                rows += [(doc_id, start, end, *notice) for notice in scanners[0].notices(text[start:end], max_changed)]
         names = ("doc_id", "start_byte", "end_byte", "license", "bytes_saved", "template_words", "changed_words", "differences")
         return dict(zip(names, zip(*rows, strict=True) if rows else [()] * len(names), strict=True))
 

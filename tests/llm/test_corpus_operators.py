@@ -198,6 +198,27 @@ def test_licenses(odd_docs, spark):
     assert licenses.scan_licenses(odd_docs).count() == 0
 
 
+def test_every_notice_of_a_block_is_found(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.\n\nLicensed under the Apache License, Version 2.0.")], "doc_id long, text string")
+    assert [r["license"] for r in licenses.scan_licenses(docs).collect()] == ["MIT", "Apache-2.0"]
+
+
+def test_notices_beside_each_other():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES)
+    names = lambda text: [(n[0], n[3]) for n in scanner.notices(text.encode(), 0.2)]
+    short = {name: texts[0] for name, texts in licenses.TEMPLATES.items()}
+    apache, mit = licenses.TEMPLATES["Apache-2.0"][1], licenses.TEMPLATES["MIT"][1]
+    both = f"{short['MIT']}\n\n{short['Apache-2.0']}"
+    assert len(licenses.candidate_blocks(both.encode(), scanner.vocabulary)) == 1
+    assert names(both) == [("MIT", 0), ("Apache-2.0", 0)]
+    assert names(" ".join(short.values())) == [(name, 0) for name in short]
+    assert names(f"{prose(1, 9000)} {short['CC-BY-4.0']} {prose(2, 9000)} {mit}") == [("CC-BY-4.0", 0), ("MIT", 0)]
+    # One long notice with a changed word is one notice, though a short template fits its start exactly.
+    assert names(apache.replace("obtain", "get")) == [("Apache-2.0", 1)]
+    assert names(f"{mit.replace('free of charge', 'at no cost')} {mit.replace('MERCHANTABILITY', 'USE')}") == [("MIT", 3), ("MIT", 1)]
+    assert names(" ".join([short["MIT"]] * 2000)) == [("MIT", 0)] * 2000
+
+
 def near_copies(seed: int = 5) -> list[tuple[int, str]]:
     rng, rows = random.Random(seed), []
     for base in range(6):
