@@ -7,6 +7,7 @@ model is fitted on a bounded sample of labelled documents, so it stays small at
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -52,14 +53,26 @@ class LanguageModel:
         return LanguageScorer(self)
 
 
+def even_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """The share of each group to draw for ``total`` rows: the same number of each, and what small groups leave over goes to the larger ones."""
+    shares, left = {}, total
+    for k, (name, size) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        drawn = min(size, left / (len(sizes) - k))
+        shares[name] = drawn / size
+        left -= drawn
+    return shares
+
+
 def fit_languages(docs: DataFrame, max_docs: int = 10_000, min_count: int = 3) -> LanguageModel:
     """Learn from about ``max_docs`` documents with a text and a ``lang``, chosen by a hash of ``doc_id``.
+    Each language has its own share, so a rare one is learned from as many documents as a common one, if it has them.
 
     Words and n-grams seen less than ``min_count`` times in the sample are left to the backoff.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    shares = even_shares({r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}, max_docs)
+    limits = F.from_json(F.lit(json.dumps({lang: int(share * (1 << 30)) for lang, share in shares.items()})), "map<string, bigint>")
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limits[F.col("lang")])
 
     def count(batch: pa.RecordBatch) -> dict:
         seen: dict[tuple, int] = Counter()

@@ -97,6 +97,19 @@ def test_languages_on_held_out_rows(spark, no_docs):
     assert language.predict_languages(docs, language.fit_languages(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
+def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
+    rare = ["sch", "ung", "ein", "ver", "keit", "zu"]
+    rows = [(k, prose(k, 60, rare if k % 50 == 0 else SYLLABLES), "de" if k % 50 == 0 else "en") for k in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs.where("doc_id < 800"), max_docs=16)
+    assert {(r["doc_id"] % 50 == 0, r["lang_pred"]) for r in language.predict_languages(docs.where("doc_id >= 800"), model).collect()} == {(True, "de"), (False, "en")}
+
+
+def test_shares_of_a_bounded_sample():
+    assert language.even_shares({"a": 1000, "b": 10, "c": 100}, 90) == {"a": 0.04, "b": 1.0, "c": 0.4}
+    assert language.even_shares({"a": 1000, "b": 10}, 5000) == {"a": 1.0, "b": 1.0}
+
+
 def test_mixing_reads_everything_and_keeps_its_limit(spark, odd_docs, no_docs):
     rows = [(k, "a b c d", "big" if k % 10 else f"small{k % 3}") for k in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
