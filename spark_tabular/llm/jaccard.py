@@ -254,8 +254,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_row
     )
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each doc_id, that with the longest text; rows with a null doc_id all stay."""
+    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("n"))
+    repeated = saved(counts.where("n > 1").select("repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    same = F.col("doc_id") == F.col("repeated_id")
+    rows = docs.join(repeated, same, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    longest = rows.groupBy("doc_id").agg(F.max_by("row", F.struct(F.length("text"), "text")).alias("row"))
+    return docs.join(repeated, same, "left_anti").union(longest.select("row.*"))
+
+
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those near duplicates that a smaller doc_id stands for, columns unchanged."""
+    """The rows of ``docs`` without repeats of a doc_id and without those near duplicates that a smaller doc_id
+    stands for, columns unchanged."""
+    docs = one_row_each(docs)
     dropped = near_duplicates(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
     return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
 

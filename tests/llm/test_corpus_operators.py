@@ -263,10 +263,15 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
 
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     kept = jaccard.keep_one_of_each(odd_docs)
-    assert kept.columns == odd_docs.columns and {r["doc_id"] for r in kept.collect()} == set(range(36)) - {34}
+    assert kept.columns == odd_docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(range(36)) - {34})
     assert jaccard.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_for_each_id(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b c", "y"), (2, None, "x"), (2, None, "x"), (None, "a", "x"), (None, "a", "x"), (3, "d", "z")], "doc_id long, text string, row string")
+    assert sorted(map(str, jaccard.one_row_each(docs).collect())) == sorted(map(str, docs.where("row != 'x' or doc_id is null").union(docs.where("doc_id = 2").limit(1)).collect()))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (90, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in components.connected(edges).collect()} == dict.fromkeys(range(41), 0) | {90: 90, 100: 90}
