@@ -10,9 +10,10 @@ experiment with very many runs never lands in a single window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spark_tabular.functions import metrics as M
 from spark_tabular.sources.readers import read_table
 from spark_tabular.spec import METRICS
 
@@ -229,23 +230,38 @@ def run_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finished top-level runs ranked within their type by holdout roc_auc.
+def ranked_runs(top: DataFrame) -> DataFrame:
+    """``top`` with each run's ``rank`` within its type: by roc_auc, then start time, then id.
+
+    No window holds all runs of a type. A sample of them, one of each bucket of ids, cuts
+    their order into ranges of about equal size, however many runs have the same roc_auc.
+    Runs are numbered within a range, and those of the ranges before it are added."""
+    place = F.struct(F.col("roc_auc").isNull().alias("unscored"), (-F.col("roc_auc")).alias("score"), "start_time", "run_id")
+    placed = top.withColumn("__place", place)
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(1024)).alias("__bucket")
+    sample = placed.groupBy("run_type", bucket).agg(F.min_by("__place", F.hash("run_id")).alias("__place"))
+    cuts = sample.groupBy("run_type").agg(F.array_sort(F.collect_list("__place")).alias("__cuts"))
+    cuts = cuts.withColumn("__cuts", F.filter("__cuts", lambda _, i: i % 8 == 7))
+    range_of = F.size(F.filter("__cuts", lambda cut: cut < F.col("__place")))
+    ranged = M._null_safe_join(placed, F.broadcast(cuts), ["run_type"]).withColumn("__range", range_of).drop("__cuts")
+
+    earlier = Window.partitionBy("run_type").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("run_type", "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = before.select("run_type", "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("run_type", "__range").orderBy("__place"))
+    numbered = M._null_safe_join(ranged.withColumn("__within", within), F.broadcast(before), ["run_type", "__range"])
+    rank = (F.col("__before") + F.col("__within")).cast("int")
+    return numbered.withColumn("rank", rank).drop("__place", "__range", "__within", "__before")
 
-    Top-level runs are few (one per experiment run), so a window per run type is
-    the plain way to number them."""
-    from pyspark.sql import Window
 
+def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished top-level runs ranked within their type by holdout roc_auc."""
     runs, _, mets = _tables(spark, data_dir)
     top = runs.filter(F.col("parent_run_id").isNull() & (F.col("status") == "FINISHED"))
     top = top.join(metric_wide(mets, ("roc_auc", "f1")), "run_id", "left")
-    w = Window.partitionBy("run_type").orderBy(
-        F.col("roc_auc").desc_nulls_last(), F.col("start_time").asc(), F.col("run_id").asc()
-    )
     duration = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6
-    return top.select(
-        "run_type", F.row_number().over(w).cast("int").alias("rank"), "run_id", "run_name", "user_name",
-        "roc_auc", "f1", duration.alias("duration_s"),
+    return ranked_runs(top).select(
+        "run_type", "rank", "run_id", "run_name", "user_name", "roc_auc", "f1", duration.alias("duration_s")
     )
 
 

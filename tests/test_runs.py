@@ -41,3 +41,30 @@ def test_metric_value_rules(spark):
     df = spark.createDataFrame(rows, "run_id string, metric_key string, value double, step long, logged_at timestamp")
     got = dict((r[0], r[2]) for r in spark_rows(R.current_metrics(df)))
     assert got == {"a": 0.7, "b": 0.2, "c": None}
+
+
+def test_leaderboard_spreads_the_runs_of_a_type(spark, tmp_path):
+    """Every run has the same roc_auc, and still no task ranks most of them."""
+    from pyspark.sql import functions as F
+
+    runs = spark.range(3000).select(
+        F.format_string("r%05d", "id").alias("run_id"), F.lit("train").alias("run_type"), F.lit("run").alias("run_name"),
+        F.lit("ann").alias("user_name"), F.lit("FINISHED").alias("status"), F.lit(None).cast("string").alias("parent_run_id"),
+        F.timestamp_seconds(F.lit(0)).alias("start_time"), F.timestamp_seconds("id").alias("end_time"),
+    )
+    runs.write.parquet(f"{tmp_path}/tracking_runs.parquet")
+    runs.select("run_id", F.lit("x").alias("param_key"), F.lit("1").alias("param_value")).write.parquet(f"{tmp_path}/run_params.parquet")
+    runs.select(
+        "run_id", F.lit("roc_auc").alias("metric_key"), F.lit(0.5).alias("value"), F.lit(0).cast("long").alias("step"), F.col("end_time").alias("logged_at")
+    ).write.parquet(f"{tmp_path}/run_metrics.parquet")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        rows = R.run_leaderboard(spark, str(tmp_path)).select("run_id", "rank", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r["run_id"] for r in sorted(rows, key=lambda r: r["rank"])] == [f"r{k:05d}" for k in range(3000)]
+    tasks = [r["task"] for r in rows]
+    assert max(map(tasks.count, set(tasks))) < 1500
