@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores as it takes to differ from all columns, whatever their case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_id(name: str) -> Column:
     """crc32 of an id written as text, by which rows are held out of training."""
     return F.crc32(F.col(name).cast("string").cast("binary"))
@@ -57,14 +66,30 @@ def binary_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
-def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
-    """Run ``each`` on every Arrow batch; it returns the output columns by name, or None for no rows."""
+def slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts have at most ``max_bytes`` together; a longer text is a run of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    start = total = 0
+    for k, size in enumerate(sizes.tolist()):
+        if k > start and total + size > max_bytes:
+            yield batch.slice(start, k - start)
+            start, total = k, 0
+        total += size
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
+def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], dict | None], schema: str, max_bytes: int | None = None) -> DataFrame:
+    """Run ``each`` on every Arrow batch; it returns the output columns by name, or None for no rows.
+
+    With ``max_bytes``, a batch comes in slices of at most so many bytes of text, which bounds what ``each`` holds."""
     kinds = pa.schema([(f.name, _ARROW[f.dataType.simpleString()]) for f in _parse(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := each(batch)) is not None:
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in kinds], schema=kinds)
+            for part in slices(batch, max_bytes) if max_bytes else (batch,):
+                if part.num_rows and (out := each(part)) is not None:
+                    yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in kinds], schema=kinds)
 
     return df.mapInArrow(run, schema)
 
