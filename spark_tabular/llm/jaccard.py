@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tabular.llm.components import connected, saved
-from spark_tabular.llm.text import binary_text, hash_windows, hash_words, lower_words, map_batches, read_table
+from spark_tabular.llm.text import binary_text, free_name, hash_windows, hash_words, lower_words, map_batches, read_table
 
 _BROADCAST_ROWS = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
+# Texts taken at once: their n-grams, with the arrays that sort them, need about nine times as much memory.
+_SLICE = 8 << 20
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -42,10 +44,10 @@ def fragment_of(hashes: np.ndarray, fragments: int) -> np.ndarray:
 
 
 def _postings(size: int, fragments: int):
-    """For each batch: a row for each fragment with the n-grams that it holds, and one with the sets' sizes.
+    """For each run of documents: a row for each fragment with the n-grams that it holds, and one with the sets' sizes.
 
-    An n-gram that several documents of the batch have is known to be shared; the other batches
-    only need to see it once, so a very common one takes a row for each batch, not for each document.
+    An n-gram that several documents of the run have is known to be shared; the other runs
+    only need to see it once, so a very common one takes a place in each run, not in each document.
     """
 
     def each(batch: pa.RecordBatch) -> dict:
@@ -116,7 +118,7 @@ def measure_sets(docs: DataFrame, size: int, fragment_shingles: int = 4_000_000)
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()).where("doc_id is not null")
     total = text.agg(F.sum(F.length("text"))).first()[0] or 0
     fragments = max(32, total // (6 * fragment_shingles))
-    posted = map_batches(text, _postings(size, fragments), "fragment int, ids binary, counts binary, hashes binary, sizes binary, marks binary")
+    posted = map_batches(text, _postings(size, fragments), "fragment int, ids binary, counts binary, hashes binary, sizes binary, marks binary", _SLICE)
     counted = posted.groupBy("fragment").applyInArrow(_shared_counts, "doc_id bigint, shared bigint, n bigint, mark binary")
     return counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"), F.max("n").alias("n"), F.max("mark").alias("mark"))
 
@@ -234,7 +236,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_row
         return batch.select(["doc_id", "copies"]).append_column("hashes", pa.array([s.tobytes() for s in sets], pa.binary())).filter(pa.array(same)).to_pydict()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()).join(chosen, "doc_id")
-    sets = saved(map_batches(texts, pack, "doc_id bigint, copies bigint, hashes binary").dropDuplicates(["doc_id"]), "shingle-hashes")
+    sets = saved(map_batches(texts, pack, "doc_id bigint, copies bigint, hashes binary", _SLICE).dropDuplicates(["doc_id"]), "shingle-hashes")
 
     members = saved(_clusters(sets, percent), "clusters").withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
     sized = members.join(sets.select("doc_id", (F.length("hashes") / 8).alias("n")), "doc_id")
@@ -256,11 +258,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block_row
 
 def one_row_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each doc_id, that with the longest text; rows with a null doc_id all stay."""
-    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("n"))
-    repeated = saved(counts.where("n > 1").select("repeated_id"), "repeated-ids")
+    name = free_name(docs, "repeated_id")
+    counts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("n"))
+    repeated = saved(counts.where("n > 1").select(name), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    same = F.col("doc_id") == F.col("repeated_id")
+    same = F.col("doc_id") == F.col(name)
     rows = docs.join(repeated, same, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
     longest = rows.groupBy("doc_id").agg(F.max_by("row", F.struct(F.length("text"), "text")).alias("row"))
     return docs.join(repeated, same, "left_anti").union(longest.select("row.*"))
@@ -268,10 +271,11 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without repeats of a doc_id and without those near duplicates that a smaller doc_id
-    stands for, columns unchanged."""
+    stands for, columns unchanged, whatever their names. Rows with a null doc_id, and null and empty texts, stay."""
     docs = one_row_each(docs)
-    dropped = near_duplicates(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    name = free_name(docs, "dropped_id")
+    dropped = near_duplicates(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias(name))
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

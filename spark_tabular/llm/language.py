@@ -20,10 +20,16 @@ from pyspark.sql import functions as F
 
 from spark_tabular.llm.text import binary_text, map_batches, read_table, text_id
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_RUNS = re.compile(r"[^\W\d_]+")
 LONGEST = 5
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text; what only counts as a number, such as a half or a circled digit, is none."""
+    found = _RUNS.findall(text)
+    return found if all(map(str.isalpha, found)) else "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 def grams(word: str, length: int) -> list[str]:
     """The character n-grams of a word with its ends marked."""
     marked = f"<{word}>"
@@ -49,8 +55,10 @@ class LanguageModel:
 
     @cached_property
     def scorer(self) -> LanguageScorer:
-        """The scorer of this process; what it remembers serves all tasks that run here."""
-        return LanguageScorer(self)
+        """The scorer of this process; what it remembers serves all tasks that run here.
+
+        It gets a model of its own: if the two referred to each other, both would outlive their last task."""
+        return LanguageScorer(LanguageModel(self.languages, self.known, self.scores))
 
 
 def even_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
@@ -77,7 +85,7 @@ def fit_languages(docs: DataFrame, max_docs: int = 10_000, min_count: int = 3) -
     def count(batch: pa.RecordBatch) -> dict:
         seen: dict[tuple, int] = Counter()
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-            seen.update((lang, w) for w in _LETTERS.findall(text.decode("utf-8", "replace").lower()))
+            seen.update((lang, w) for w in letter_runs(text.decode("utf-8", "replace").lower()))
         out: dict[tuple, int] = Counter()
         for (lang, word), n in seen.items():
             out[lang, 0, word] += n
@@ -122,7 +130,7 @@ class LanguageScorer:
         self._rows = np.zeros((memory, len(model.languages) + 1))
 
     def _learn(self, chunk: bytes) -> int:
-        words = _LETTERS.findall(chunk.decode("utf-8", "replace").lower())
+        words = letter_runs(chunk.decode("utf-8", "replace").lower())
         at = self._known[chunk] = len(self._known)
         self._rows[at] = 0
         for word in words:

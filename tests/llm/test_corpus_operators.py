@@ -97,6 +97,10 @@ def test_languages_on_held_out_rows(spark, no_docs):
     assert language.predict_languages(docs, language.fit_languages(no_docs)).where("lang_pred != 'und'").count() == 0
 
 
+def test_numbers_in_other_scripts_are_no_letters():
+    assert language.letter_runs("½ ² ①② ⓐ Ⅷ") == [] and language.letter_runs("x²y été b1") == ["x", "y", "été", "b"]
+
+
 def test_a_rare_language_is_learned_from_a_bounded_sample(spark):
     rare = ["sch", "ung", "ein", "ver", "keit", "zu"]
     rows = [(k, prose(k, 60, rare if k % 50 == 0 else SYLLABLES), "de" if k % 50 == 0 else "en") for k in range(1000)]
