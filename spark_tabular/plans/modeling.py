@@ -4,6 +4,7 @@ the prepared table and report statistics, encodings or holdout scores."""
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spark_tabular.functions.stats import approx_medians
 from spark_tabular.operators import features as FT
+from spark_tabular.operators import grown_trees as GT
 from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
 from spark_tabular.operators.prepare import route_by_type as route
@@ -211,8 +213,29 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_scores(spark, data_dir, MD.FOREST, {"n_estimators": "100", "max_depth": "8"})
 
 
+def grown_scores(spark: SparkSession, data_dir: str, fit: Callable[[DataFrame, int], GT.Ensemble],
+                 k: int | str | None = DEFAULT_K) -> DataFrame:
+    """Holdout scores of an ensemble that ``fit`` grows from the selected columns of all training trips."""
+    f = fitted_default(spark, data_dir)
+    selected = [i for i, _ in FT.select_k_best(f.stats, k)]
+    pick = FT.slicer(selected)
+    model = fit(pick.transform(f.encoded), len(selected))
+    holdout = pick.transform(f.prep.encode(f.holdout))
+    scored = holdout.select(KEY, LABEL, model.score(holdout, FT.SELECTED).alias("score"))
+    return scored.select(KEY, LABEL, (F.col("score") > 0.5).cast("int").alias("predicted"), "score")
+
+
 def extra_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir, MD.EXTRA, {"n_estimators": "100", "max_depth": "8"})
+    """100 class-balanced trees of depth 8, each on all training trips, with cuts drawn at random in every node."""
+    return grown_scores(
+        spark, data_dir, lambda train, width: GT.randomise(train, FT.SELECTED, MD.LABEL, MD.WEIGHT, width, trees=100, max_depth=8)
+    )
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 rounds of depth-3 trees on log-loss, from the training log-odds, with a Newton step in every leaf."""
+    limits = GT.Growth(rounds=100, rate=0.1, max_depth=3)
+    return grown_scores(spark, data_dir, lambda train, width: GT.boost(train, FT.SELECTED, MD.LABEL, width, limits))
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +245,13 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# At most 31 leaves, whichever split gains most first; no leaf has less than 20 trips.
+LEAF_WISE = GT.Growth(rounds=100, rate=0.1, max_depth=30, max_leaves=31, min_rows=20, newton=True)
+
+
 def hist_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_scores(spark, data_dir, MD.HIST_BOOSTING, {"max_iter": "100", "learning_rate": "0.1"})
+    """100 rounds of trees limited in leaves instead of depth, over columns binned into at most 255 bins."""
+    return grown_scores(spark, data_dir, lambda train, width: GT.boost(train, FT.SELECTED, MD.LABEL, width, LEAF_WISE))
 
 
 def _grid_setting(spark: SparkSession, data_dir: str, family: str, **chosen: str) -> dict[str, str]:

@@ -55,9 +55,10 @@ def test_logistic_coefficients_match_newton_solution(spark, sf0001):
         (modeling.random_forest, 0.72),
         (modeling.extra_trees, 0.70),
         (modeling.boosted_trees, 0.72),
+        (modeling.gradient_boosting, 0.72),
         (modeling.hist_gradient_boosting, 0.72),
     ],
-    ids=["default", "tree", "forest", "extra", "boosting", "hist"],
+    ids=["default", "tree", "forest", "extra", "boosted", "boosting", "hist"],
 )
 def test_holdout_scores_laws(spark, sf001, job, low):
     df = job(spark, sf001).cache()
