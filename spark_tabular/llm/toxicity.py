@@ -260,10 +260,12 @@ def _group_max(owner: np.ndarray, values: np.ndarray) -> tuple[list[int], np.nda
     return owner[starts].tolist(), np.maximum.reduceat(values, starts)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_words: int = 5000) -> Network:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_words: int = 5000) -> Network | None:
     """Train on about ``max_docs`` rows of ``labels`` (doc_id, toxic), half of them toxic if there are as many,
     chosen by a hash of doc_id, with their texts from ``docs``. Texts of more than ``max_words`` words are left
-    out of training only. The sample is drawn before the texts are looked up, so no text is shuffled."""
+    out of training only. The sample is drawn before the texts are looked up, so no text is shuffled.
+
+    Without texts of both classes there is nothing to tell apart, and no network."""
     usable = labels.where("toxic in (0, 1)")
     n = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = [min(1.0, max_docs / 2 / max(1, n.get(k, 0))) for k in (0, 1)]
@@ -273,11 +275,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_w
     short = texts.join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id").toArrow()
     texts = [[w.strip(_EDGES) for w in lower_words(t)] for t in short["text"].to_pylist()]
     kept = [k for k, t in enumerate(texts) if 0 < len(t) <= max_words]
-    return train([texts[k] for k in kept], short["toxic"].to_numpy()[kept].astype(float))
+    classes = short["toxic"].to_numpy()[kept].astype(float)
+    return train([texts[k] for k in kept], classes) if len(set(classes)) == 2 else None
 
 
-def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for each row; an empty or null text is scored as one empty window."""
+def score_toxicity(docs: DataFrame, network: Network | None) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1) for each row; an empty or null text is scored as one empty window.
+    Without a network every score is 0."""
+    if network is None:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def score(batch: pa.RecordBatch) -> dict:

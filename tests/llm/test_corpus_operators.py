@@ -316,3 +316,17 @@ def test_queries_run_on_the_small_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert quality.document_quality(spark, folder).count() == 200
     assert licenses.document_licenses(spark, folder).columns[0] == "doc_id"
+
+
+def test_toxicity_without_labels(spark, odd_docs, no_docs):
+    for labels in ([], [(1, None)], [(1, 1), (2, 1)]):
+        network = toxicity.fit_toxicity(odd_docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert network is None
+    assert {r["score"] for r in toxicity.score_toxicity(odd_docs, None).collect()} == {0.0}
+
+
+def test_near_duplicates_with_clashing_columns(spark):
+    text = prose(4, 100)
+    docs = spark.createDataFrame([(1, text, 7, 8), (2, text, 7, 8), (3, prose(5, 100), 7, 8), (3, "a", 7, 8)], "doc_id long, text string, dropped_id int, repeated_id int")
+    kept = jaccard.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
