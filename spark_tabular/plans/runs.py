@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.functions import metrics as M
+from spark_tabular.session import scratch_path
 from spark_tabular.sources.readers import read_table
 from spark_tabular.spec import METRICS
 
@@ -150,16 +151,19 @@ def best_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select("parent_run_id", "b.*", "n_feature_sets")
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, warnings_dir: str | None = None) -> DataFrame:
     """Every finished train run against every threshold: 'pass', 'below' or 'undefined'.
-    Failures are logged as warnings by metric; the job never fails on one."""
+
+    Each row that doesn't pass becomes a warning in a table at ``warnings_dir`` (a new folder by default); the log
+    names the folder. The job never fails on one."""
     import logging
 
     runs, _, mets = _tables(spark, data_dir)
     gate = quality_gate_of(runs, mets, read_table(spark, data_dir, "quality_thresholds"))
-    failing = gate.filter(F.col("status") != "pass").groupBy("metric_name", "status").count()
-    for r in failing.toLocalIterator():
-        logging.getLogger(__name__).warning("%s is %s in %s runs", r["metric_name"], r["status"], r["count"])
+    folder = warnings_dir or scratch_path(spark, "quality-warnings")
+    message = F.format_string("%s of run %s is %s: %s, at least %s is asked for", "metric_name", "run_id", "status", F.coalesce(F.col("value").cast("string"), F.lit("none")), "min_value")
+    gate.filter(F.col("status") != "pass").select("run_id", "metric_name", "status", message.alias("warning")).write.mode("append").parquet(folder)
+    logging.getLogger(__name__).warning("runs below a quality threshold are listed in %s", folder)
     return gate
 
 
@@ -185,7 +189,6 @@ def resource_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     (one row per run and summary metric, step 0)."""
     import datetime as dt
 
-    from spark_tabular.session import scratch_path
 
     runs = read_table(spark, data_dir, "tracking_runs")
     samples = read_table(spark, data_dir, "resource_samples")
@@ -286,7 +289,6 @@ def metric_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_results_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every experiment's comparison table as headed CSV, one folder per
     parent run, and return what reads back."""
-    from spark_tabular.session import scratch_path
     from spark_tabular.sources.writers import write_csv
 
     path = out_dir or scratch_path(spark, "comparison-csv")
@@ -299,7 +301,6 @@ def write_results_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_metrics_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each top-level run's metric bundle as JSON lines and return what reads back."""
-    from spark_tabular.session import scratch_path
     from spark_tabular.sources.writers import write_json_lines
 
     path = out_dir or scratch_path(spark, "metrics-json")

@@ -68,3 +68,10 @@ def test_leaderboard_spreads_the_runs_of_a_type(spark, tmp_path):
     assert [r["run_id"] for r in sorted(rows, key=lambda r: r["rank"])] == [f"r{k:05d}" for k in range(3000)]
     tasks = [r["task"] for r in rows]
     assert max(map(tasks.count, set(tasks))) < 1500
+
+
+def test_every_failing_row_is_a_warning(spark, sf0001, tmp_path):
+    gate = R.quality_gate(spark, sf0001, str(tmp_path / "warnings"))
+    failing = {(r["run_id"], r["metric_name"]) for r in gate.where("status != 'pass'").collect()}
+    warned = [(r["run_id"], r["metric_name"]) for r in spark.read.parquet(str(tmp_path / "warnings")).where("warning is not null").collect()]
+    assert sorted(warned) == sorted(failing)
