@@ -8,7 +8,8 @@ Where MLlib has no exact counterpart, the family is an approximation, named as s
 extra trees are a forest without bootstrap using MLlib's best-split search instead of
 random thresholds; histogram boosting bins each column into at most 255 bins and
 limits tree depth (5, at most 32 leaves) instead of leaf count; MLlib's boosting
-starts from a first tree of weight 1.0 rather than the training log-odds.
+starts from a first tree of weight 1.0 rather than the training log-odds. The search uses
+these; ``grown_trees`` has the exact methods for single fits.
 """
 
 from __future__ import annotations
