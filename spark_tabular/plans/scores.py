@@ -349,3 +349,47 @@ h AS (SELECT run_id, count(*) AS n_holdout, {_HOLDOUT_F1.format(p="CAST(score >=
 SELECT run_id, threshold, cv_f1_macro, coalesce(n_holdout, 0) AS n_holdout, holdout_f1_macro, stored_f1_macro
 FROM t LEFT JOIN h USING (run_id)
 """
+
+
+# Standard deviations above one half from which a run counts as better than guessing.
+BEYOND_CHANCE = 2.0
+
+
+def better_than_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run ranks delayed holdout trips better than the same scores dealt out at random would.
+
+    ``chance_sd`` is the standard deviation of the ROC AUC over all such deals. Scores that tie lower it, down to
+    0 when all are equal; their sizes are summed as exact decimals. Without scored trips of both classes there is no AUC,
+    and the run is not better.
+    """
+    run = ["run_id"]
+    counts = M.score_counts(stored_scores(spark, data_dir).filter("split = 'holdout'"), run, "delayed", "predicted")
+    late = F.coalesce(F.sum(F.when(F.col("__y") == 1, F.col("__n"))), F.lit(0))
+    tied = counts.filter("__s is not null and not isnan(__s)").groupBy(*run, "__s").agg(late.alias("late"), F.sum("__n").alias("n"))
+    size = F.col("n").cast("decimal(38,0)")
+    totals = tied.groupBy(*run).agg(
+        F.sum("late").alias("n_delayed"), F.sum(F.col("n") - F.col("late")).alias("n_on_time"),
+        F.sum("n").cast("decimal(38,0)").alias("n"), F.sum(size * size * size - size).alias("ties"),
+    )
+    all_tied = F.col("n") * F.col("n") * F.col("n") - F.col("n")
+    spread = (F.col("n") + 1).cast("double") * (1 - F.col("ties").cast("double") / all_tied.cast("double"))
+    sd = F.sqrt(spread / (12.0 * F.col("n_delayed") * F.col("n_on_time")))
+    scored = M.auc_from(counts, run).join(totals, run, "left").withColumn("chance_sd", F.when(F.col("roc_auc").isNotNull(), sd))
+    return scored.select(
+        *run, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_delayed", "n_on_time")], "roc_auc", "chance_sd",
+        F.coalesce(F.col("roc_auc") > 0.5 + BEYOND_CHANCE * F.col("chance_sd"), F.lit(False)).alias("better"),
+    )
+
+
+BETTER_THAN_CHANCE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM trip_scores WHERE split = 'holdout'),
+s AS (SELECT run_id, score, sum(delayed) AS p, sum(1 - delayed) AS q FROM h WHERE score IS NOT NULL AND NOT isnan(score) GROUP BY ALL),
+b AS (SELECT *, coalesce(sum(q) OVER (PARTITION BY run_id ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s),
+t AS (SELECT run_id, CAST(sum(p) AS DOUBLE) AS p, CAST(sum(q) AS DOUBLE) AS q, CAST(sum(p + q) AS DOUBLE) AS n,
+             CAST(sum((p + q) ** 3 - (p + q)) AS DOUBLE) AS ties, CAST(sum(p * (below + q / 2)) AS DOUBLE) AS pairs FROM b GROUP BY run_id),
+a AS (SELECT run_id, p, q, CASE WHEN p > 0 AND q > 0 THEN pairs / (p * q) END AS roc_auc,
+             CASE WHEN p > 0 AND q > 0 THEN sqrt(greatest(n + 1 - ties / (n * (n - 1)), 0) / (12 * p * q)) END AS chance_sd FROM t)
+SELECT run_id, CAST(coalesce(p, 0) AS BIGINT) AS n_delayed, CAST(coalesce(q, 0) AS BIGINT) AS n_on_time, roc_auc, chance_sd,
+       coalesce(roc_auc > 0.5 + 2 * chance_sd, false) AS better
+FROM (SELECT DISTINCT run_id FROM h) r LEFT JOIN a USING (run_id)
+"""
