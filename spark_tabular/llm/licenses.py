@@ -1,9 +1,9 @@
 """License scans by conditional compression.
 
-Blocks of lines that may hold license notices are aligned word by word with every template. Where one
-fits, the words are compressed alone and once more with the template as a raw Zstandard dictionary, and it
-counts if that saves bytes. The template that explains most words is reported with its differences; its
-words are taken out, and the rest of the block is searched again until no template fits.
+In blocks of lines that may hold license notices, each template marks the words that could be its own. These words
+are compressed alone and once more with the template as a raw Zstandard dictionary. Where templates compete, the
+one that saves most bytes wins, and it is reported with the exact differences in wording; its words are taken out, and the
+rest of the block is searched again until no template fits.
 """
 
 from __future__ import annotations
@@ -104,11 +104,12 @@ class LicenseScanner:
                 ids = np.array([self._ids[w] for w in words])
                 self._templates.append((name, words, ids, Counter(ids.tolist()), zstandard.ZstdCompressor(level=9, dict_data=known)))
 
-    def _saved(self, words: list[bytes], template: int) -> float:
-        """The share of the words' compressed bytes that the template saves."""
+    def saved(self, words: list[bytes], template: int) -> tuple[int, float]:
+        """Bytes that the template saves when the words are compressed, and their share."""
         text = b" ".join(words)
         alone = len(self._plain.compress(text))
-        return (alone - len(self._templates[template][-1].compress(text))) / alone
+        less = alone - len(self._templates[template][-1].compress(text))
+        return less, less / alone
 
     def _fitting(self, words: list[bytes], ids: np.ndarray, max_changed: float) -> list[tuple[int, int, int, int, float]]:
         """Start, end, template, changed words and bytes saved of notices that don't overlap."""
@@ -117,11 +118,16 @@ class LicenseScanner:
             most = int(max_changed * len(template))
             # Every word that stays unchanged must be there.
             if min(len(words), sum(n for w, n in counts.items() if w in present)) >= len(template) - most:
-                found += [(2 * changed - len(template), changed, k, start, end) for changed, start, end in places(own, ids, most)]
+                taken = np.zeros(len(words), bool)
+                for changed, start, end in sorted(places(own, ids, most), key=lambda x: (x[0], x[1], -x[2])):
+                    if taken[start:end].any():
+                        continue
+                    less, share = self.saved(words[start:end], k)
+                    if less > 0:
+                        found.append((-less, changed, k, start, end, share))
+                        taken[start:end] = True
         seen, chosen = np.zeros(len(words), bool), []
-        for _, changed, k, start, end in sorted(found, key=lambda x: (*x[:4], -x[4])):
-            if (saved := self._saved(words[start:end], k)) <= 0:
-                continue
+        for _, changed, k, start, end, saved in sorted(found):
             # What overlaps a better one waits until that one's words are out, and so does all that overlaps it.
             if not seen[start:end].any():
                 chosen.append((start, end, k, changed, saved))

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, without random access.
 
-Every component of the vectors is a sorted list. For a query, each list is read from the end that
-adds most to the score. After some depth, what has been read gives each vector a lower and an upper
-bound. When few vectors can still reach the k-th best lower bound, reading stops and their scores
-are resolved exactly. Blocks of queries meet blocks of candidates, so no task holds a whole table.
+The components are cut into a few groups. A candidate's score is the sum of one part for each group, and each
+group's parts are a list sorted from the best down. The lists are read in step, and what has been read
+gives every candidate a lower and an upper bound. Reading stops when only a few can still reach the k-th best lower
+bound; their scores are then resolved in whole numbers. Blocks of queries meet blocks of candidates, so no task
+holds a whole table.
 """
 
 from __future__ import annotations
@@ -16,39 +17,45 @@ from pyspark.sql import functions as F
 from spark_tabular.llm.text import read_table
 
 
-def bounded_top(queries: np.ndarray, vectors: np.ndarray, k: int, depths: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75)) -> list[np.ndarray]:
-    """For each query the rows of ``vectors`` that may be among its k best, the best included.
+# Queries whose lists are held at the same time.
+_QUERIES_AT_ONCE = 64
 
-    ``depths`` are the shares of each list at which the bounds are looked at. Every score that ties
-    with the k-th best stays in.
+
+def bounded_top(queries: np.ndarray, vectors: np.ndarray, k: int, groups: int = 2) -> list[tuple[np.ndarray, int]]:
+    """For each query the rows of ``vectors`` that may be among its k best, the best included, and how far its lists
+    were read.
+
+    Every score that ties with the k-th best stays in. More groups make looser bounds: vectors without a common
+    direction then need most of each list.
     """
     n, width = vectors.shape
-    found = [np.arange(n)] * len(queries)
     if n <= 4 * k or not width:
-        return found
-    order = np.argsort(vectors, axis=0, kind="stable")
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
-    lists = np.take_along_axis(vectors, order, axis=0).astype(float)
-    x, up, down = vectors.astype(float), np.maximum(queries, 0).astype(float), np.minimum(queries, 0).astype(float)
-    open_ = np.arange(len(queries))
-    for share in depths:
-        depth = min(n - 1, max(k, int(n * share)))
-        top, bottom = place >= n - depth, place < depth  # read so far, from either end
-        # An unread component lies between the list's far end and the last value read.
-        high = np.where(top, x, lists[n - depth]) @ up[open_].T + np.where(bottom, x, lists[depth - 1]) @ down[open_].T
-        low = np.where(top, x, lists[0]) @ up[open_].T + np.where(bottom, x, lists[-1]) @ down[open_].T
-        kth = np.partition(low, n - k, axis=0)[n - k]
-        able = high >= kth - 1e-9 * np.abs(kth)
-        few = able.sum(0) <= max(4 * k, n // 50)
-        for q in np.flatnonzero(few):
-            found[open_[q]] = np.flatnonzero(able[:, q])
-        open_ = open_[~few]
-        if not len(open_):
-            break
+        return [(np.arange(n), n)] * len(queries)
+    columns = np.array_split(np.arange(width), min(groups, width))
+    found = []
+    for at in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[at : at + _QUERIES_AT_ONCE].astype(float)
+        parts = np.stack([some[:, own] @ vectors[:, own].T.astype(float) for own in columns], axis=1)
+        found += [_read(part, np.sort(part, axis=1)[:, ::-1], k) for part in parts]
     return found
 
 
+def _read(parts: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """Read one query's sorted lists until few rows can be among the k best: these rows and the depth.
+
+    ``parts`` has a row for each list, in the order of the vectors."""
+    n, depth = parts.shape[1], k
+    rounding = 1e-12 * np.abs(lists[:, [0, -1]]).max(axis=1).sum()
+    while True:
+        depth = min(2 * depth, n)
+        last = lists[:, depth - 1, None]  # what is unread lies between this and the list's end
+        high = np.maximum(parts, last).sum(axis=0)
+        low = np.where(parts >= last, parts, lists[:, -1, None]).sum(axis=0)
+        able = np.flatnonzero(high >= np.partition(low, n - k)[n - k] - rounding)
+        if len(able) <= 4 * k or depth == n:
+            return able, depth
+
+
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The k best candidates of one block for each query of one block."""
     def vectors(table: pa.Table) -> np.ndarray:
@@ -63,7 +70,7 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     starts = np.searchsorted(same.ravel()[by_copy], np.arange(len(first)))
     ends = np.append(starts[1:], len(ids))
     out: list[tuple[int, int, int]] = []
-    for query, q, able in zip(queries["vec_id"].to_pylist(), own, bounded_top(own, x[first], k + 1), strict=True):
+    for query, q, (able, _) in zip(queries["vec_id"].to_pylist(), own, bounded_top(own, x[first], k + 1), strict=True):
         scores = x[first[able]] @ q
         best: list[tuple[int, int]] = []
         for c in np.argsort(-scores, kind="stable"):

@@ -206,6 +206,32 @@ def test_top_scores_match_brute_force(spark):
         assert [found[q, r + 1] for r in range(5)] == [(k, -s) for s, k in best]
 
 
+def test_sorted_lists_are_seldom_read_to_the_end(spark):
+    rows = topk.quantized(spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/embeddings.parquet")).orderBy("vec_id").collect()
+    x = np.array([r["vector"] for r in rows])
+    read = topk.bounded_top(x[::50], x, 6)
+    for q, (able, _) in zip(x[::50], read, strict=True):
+        scores = x @ q
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-6])) <= set(able)
+    assert np.mean([depth <= len(x) / 2 for _, depth in read]) > 0.9
+
+
+def test_no_vectors(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert topk.top_scores(topk.quantized(none), topk.quantized(none)).count() == 0
+
+
+def test_the_template_that_saves_most_bytes_wins():
+    scanner = licenses.LicenseScanner(licenses.TEMPLATES)
+    names = [name for name, texts in licenses.TEMPLATES.items() for _ in texts]
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            words = licenses.words_of(text.encode())
+            best = max(scanner.saved(words, k)[0] for k in range(len(names)))
+            assert name in {names[k] for k in range(len(names)) if scanner.saved(words, k)[0] == best}
+            assert [n[0] for n in scanner.notices(f"see below {text} and so on".encode(), 0.2)] == [name]
+
+
 def test_licenses(odd_docs, spark):
     mit = licenses.TEMPLATES["MIT"][1].replace("free of charge", "at no cost")
     docs = spark.createDataFrame([(1, f"{prose(1, 30)}\nReleased under the MIT License.\n{prose(2, 30)}"), (2, f"Copyright 2001 A. Writer\n{mit}"), (3, "His driving licence was new."), (4, None)], "doc_id long, text string")
