@@ -17,6 +17,7 @@ import json
 import os
 import re
 from array import array
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from operator import add
 
@@ -32,6 +33,9 @@ from spark_tabular.llm.text import binary_text, map_batches, read_table
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# Words and fragments of more characters than this are long: joined with a heap, and encoded anew each time.
+_LONG = 100
+
 # Byte-level vocabularies write a printable byte as its own character and the others as U+0100 onwards.
 _PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PLAIN)}
@@ -40,7 +44,8 @@ _BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not i
 class ForcedBoundaryBpe:
     """Encoder and decoder for the JSON file of a byte-level BPE tokenizer that marks word ends.
 
-    ``memory`` bounds the entries of each lookup table; a full table starts anew.
+    ``memory`` bounds the entries of each lookup table; a full table starts anew. Long words and fragments are never
+    kept, so the tables are bounded in bytes too.
     """
 
     def __init__(self, spec: str, memory: int = 300_000):
@@ -85,27 +90,15 @@ class ForcedBoundaryBpe:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
 
     def _merge(self, fragment: str, last: bool) -> list[int]:
-        """Join the leftmost pair of the lowest rank until no pair has one.
-
-        A long fragment joins all places of that pair in one pass, which gives the same and takes
-        time in proportion to its length.
-        """
+        """Join the leftmost pair of the lowest rank until no pair has one."""
         ids = [self._ids[c] for c in fragment]
         if last and self._end:
             ids[-1] = self._ids[fragment[-1] + self._end]
+        if len(ids) > _LONG:
+            return self._merge_long(ids)
         rank, joined, none = self._rank.get, self._joined, len(self._joined)
         ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) != none:
-            if len(ids) > 100:
-                out, start = [], 0
-                for i, r in enumerate(ranks):
-                    if r == best and i >= start:
-                        out += ids[start:i]
-                        out.append(joined[best])
-                        start = i + 2
-                ids = out + ids[start:]
-                ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
-                continue
             i = ranks.index(best)
             ids[i : i + 2] = [joined[best]]
             del ranks[i]
@@ -115,11 +108,35 @@ class ForcedBoundaryBpe:
                 ranks[i] = rank((ids[i], ids[i + 1]), none)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same joins, found by a heap of pairs over linked neighbours: n log n steps for n ids."""
+        rank, joined, n = self._rank.get, self._joined, len(ids)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        # A pair is its rank and place in one number, so the heap gives the leftmost pair of the lowest rank.
+        heap = [r * n + i for i, pair in enumerate(zip(ids, ids[1:])) if (r := rank(pair)) is not None]
+        heapify(heap)
+        while heap:
+            best, i = divmod(heappop(heap), n)
+            j = after[i]
+            if ids[i] < 0 or j == n or rank((ids[i], ids[j])) != best:
+                continue  # one of the two has been joined with another neighbour since
+            ids[i], ids[j], after[i] = joined[best], -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+                if (r := rank((ids[i], ids[after[i]]))) is not None:
+                    heappush(heap, r * n + i)
+            if i and (r := rank((ids[before[i]], ids[i]))) is not None:
+                heappush(heap, r * n + before[i])
+        return [x for x in ids if x >= 0]
+
     def _encode_word(self, word: str) -> bytes:
         """The ids of one word: those of its fragments, each encoded once."""
         parts, out = self.fragments(word), []
         for k, part in enumerate(parts):
             key = (part, k == len(parts) - 1)
+            if len(part) > _LONG:
+                out.append(array("I", self._merge(*key)).tobytes())
+                continue
             if key not in self._fragments:
                 if len(self._fragments) >= self._memory:
                     self._fragments.clear()
@@ -138,9 +155,11 @@ class ForcedBoundaryBpe:
             ids, at = list(map(known.get, chunks)), -1
             for _ in range(ids.count(None)):
                 at = ids.index(None, at + 1)
-                if len(known) >= self._memory:
-                    known.clear()
-                ids[at] = known[chunks[at]] = b"".join(map(self._encode_word, self._words(chunks[at]))) if chunks[at] else b""
+                ids[at] = b"".join(map(self._encode_word, self._words(chunks[at]))) if chunks[at] else b""
+                if len(chunks[at]) <= _LONG:
+                    if len(known) >= self._memory:
+                        known.clear()
+                    known[chunks[at]] = ids[at]
             out += ids
         return np.frombuffer(b"".join(out), np.uint32)
 
@@ -197,7 +216,8 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
 def round_trip_digests(docs: DataFrame, spec: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the SHA-256 digests of every row's token ids and of the text decoded from them.
 
-    Ids and decoded texts live for one row only, so little memory is needed beside the lookup tables.
+    A null text counts as the empty text. Ids and decoded texts live for one row only, so little memory is needed
+    beside the lookup tables.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 

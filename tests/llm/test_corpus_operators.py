@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -77,6 +78,19 @@ def test_bpe_equals_the_tokenizer():
         assert own.decode(ids) == library.decode(expected.ids, skip_special_tokens=False)
 
 
+def test_bpe_of_long_unbroken_words():
+    from tokenizers import Tokenizer
+
+    spec, rng = bpe.read_tokenizer(), random.Random(4)
+    own, library = bpe.ForcedBoundaryBpe(spec), Tokenizer.from_str(spec)
+    texts = ["".join(rng.choices("etaoinshr", k=80_000)), "a" * 5001, "the" * 700 + " " + "the" * 700, "".join(rng.choices("ab", k=999)), "é" * 333]
+    start = time.perf_counter()
+    found = [own.encode(text).tolist() for text in texts]
+    assert time.perf_counter() - start < 5
+    assert found == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert not any(len(word) > 100 for word in own._chunks)
+
+
 def test_bpe_on_rows(odd_docs, no_docs):
     spec = bpe.read_tokenizer()
     rows = {r["doc_id"]: r for r in bpe.decode_documents(bpe.encode_documents(odd_docs, spec), spec).collect()}
