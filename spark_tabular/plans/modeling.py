@@ -6,8 +6,10 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_tabular.functions.stats import approx_medians
@@ -15,6 +17,7 @@ from spark_tabular.operators import features as FT
 from spark_tabular.operators import grown_trees as GT
 from spark_tabular.operators import models as MD
 from spark_tabular.operators import search as S
+from spark_tabular.operators import vocabulary as V
 from spark_tabular.operators.prepare import route_by_type as route
 from spark_tabular.plans.prepared import prepared_from_dir, source_key
 from spark_tabular.session import scratch_path
@@ -36,37 +39,81 @@ class Fitted:
     counts: dict[int, int]
 
 
-_LOCK = threading.Lock()
-_FITTED: dict[tuple, Fitted] = {}
+@dataclass
+class Encoding:
+    """Statistics of the numeric features; the values of the others stay in a table."""
 
+    prepared: DataFrame
+    train: DataFrame
+    numeric: FT.Preprocessing
+    categorical: list[str]
 
-def feature_list(prepared: DataFrame) -> list[str]:
-    return [c for c in prepared.columns if c not in TRIPS.dropped and c not in ("part", "fold")]
 
+_LOCK = threading.RLock()
+_FITTED: dict[tuple, object] = {}
+T = TypeVar("T")
 
-def fitted_default(spark: SparkSession, data_dir: str) -> Fitted:
-    """Preprocessing and encoded-column statistics fitted on all training trips
-    (memoised per session until the trips are written anew)."""
-    key = source_key(spark, table_path(data_dir, "transit_trips"))
+
+def _once(spark: SparkSession, data_dir: str, name: str, fit: Callable[[], T]) -> T:
+    """What ``fit`` returns, kept for the session until the trips are written anew."""
+    key = (name, source_key(spark, table_path(data_dir, "transit_trips")))
     with _LOCK:
         if key not in _FITTED:
-            prepared = prepared_from_dir(spark, data_dir)
-            train = prepared.filter(F.col("part") == "train")
-            holdout = prepared.filter(F.col("part") == "holdout")
-            prep = FT.fit_preprocessing(train, feature_list(prepared))
-            counts = MD.class_counts(train, LABEL)
-            encoded = MD.training_frame(prep, train, LABEL, counts).select(KEY, LABEL, FT.ENCODED, MD.LABEL, MD.WEIGHT)
-            # One fit at a time reads this frame: spread it over every core.
-            parts = max(S.partitions_for(counts[0] + counts[1]), spark.sparkContext.defaultParallelism)
-            encoded = encoded.repartition(parts).persist()
-            stats = FT.column_stats(encoded, prep, LABEL)
-            _FITTED[key] = Fitted(prepared, train, holdout, prep, encoded, stats, counts)
+            _FITTED[key] = fit()
         return _FITTED[key]
 
 
+def feature_list(prepared: DataFrame) -> list[str]:
+    return [c for c in prepared.columns if c not in TRIPS.dropped and c not in ("part", "fold")]
+
+
+def fitted_default(spark: SparkSession, data_dir: str) -> Fitted:
+    """Preprocessing and encoded-column statistics fitted on all training trips, for models."""
+
+    def fit() -> Fitted:
+        prepared = prepared_from_dir(spark, data_dir)
+        train = prepared.filter(F.col("part") == "train")
+        holdout = prepared.filter(F.col("part") == "holdout")
+        prep = FT.fit_preprocessing(train, feature_list(prepared))
+        counts = MD.class_counts(train, LABEL)
+        encoded = MD.training_frame(prep, train, LABEL, counts).select(KEY, LABEL, FT.ENCODED, MD.LABEL, MD.WEIGHT)
+        # One fit at a time reads this frame: spread it over every core.
+        parts = max(S.partitions_for(counts[0] + counts[1]), spark.sparkContext.defaultParallelism)
+        encoded = encoded.repartition(parts).persist()
+        return Fitted(prepared, train, holdout, prep, encoded, FT.column_stats(encoded, prep, LABEL), counts)
+
+    return _once(spark, data_dir, "default", fit)
+
+
+def categorical_features(prepared: DataFrame) -> list[str]:
+    return [r[0] for r in route(prepared.select(*feature_list(prepared)).schema) if r[2] == "categorical"]
+
+
+def fitted_encoding(spark: SparkSession, data_dir: str) -> Encoding:
+    """Medians, means and deviations of the numeric features of all training trips."""
+
+    def fit() -> Encoding:
+        prepared = prepared_from_dir(spark, data_dir)
+        train, categorical = prepared.filter(F.col("part") == "train"), categorical_features(prepared)
+        return Encoding(prepared, train, FT.fit_preprocessing(train, [c for c in feature_list(prepared) if c not in categorical]), categorical)
+
+    return _once(spark, data_dir, "encoding", fit)
+
+
+def fitted_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, int]]:
+    """The values of the categorical features on training trips, and the number of these trips by class."""
+
+    def fit() -> tuple[DataFrame, dict[int, int]]:
+        prepared = prepared_from_dir(spark, data_dir)
+        train = prepared.filter(F.col("part") == "train")
+        return V.fit_vocabulary(train, categorical_features(prepared), TRIPS.unknown, LABEL), MD.class_counts(train, LABEL)
+
+    return _once(spark, data_dir, "vocabulary", fit)
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    p = f.prep
+    f = fitted_encoding(spark, data_dir)
+    p = f.numeric
     cols = [
         F.coalesce(F.expr(p.clean_sql[c]), F.lit(p.medians[c])).alias(c) for c in p.numeric
     ]
@@ -84,57 +131,88 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    out = f.prep.stages[0].transform(f.prepared)
-    return out.select(KEY, *[F.col(f"__n{i}").alias(c) for i, c in enumerate(f.prep.numeric)])
+    f = fitted_encoding(spark, data_dir)
+    out = f.numeric.stages[0].transform(f.prepared)
+    return out.select(KEY, *[F.col(f"__n{i}").alias(c) for i, c in enumerate(f.numeric.numeric)])
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    return f.prepared.select(
-        KEY, *[F.coalesce(F.col(c), F.lit(TRIPS.unknown)).alias(c) for c in f.prep.categorical]
-    )
+    prepared = prepared_from_dir(spark, data_dir)
+    return prepared.select(KEY, *[F.coalesce(F.col(c), F.lit(TRIPS.unknown)).alias(c) for c in categorical_features(prepared)])
+
+
+def _indicator_name() -> Column:
+    return F.concat_ws("_", "source_column", "value")
+
+
+def _indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    vocabulary, counts = fitted_vocabulary(spark, data_dir)
+    prepared = prepared_from_dir(spark, data_dir)
+    found = V.indicators(prepared, KEY, categorical_features(prepared), TRIPS.unknown, vocabulary, counts[0] + counts[1])
+    return found.withColumn("feature_name", _indicator_name())
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    return FT.long_form(f.prep, f.prepared, KEY, numeric=False).select(KEY, "source_column", "feature_name")
+    """The indicators that are 1 for each trip; values unseen in training have none."""
+    return _indicators(spark, data_dir).select(KEY, "source_column", "feature_name")
 
 
 def preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    return FT.long_form(f.prep, f.prepared, KEY).select(KEY, "feature_name", "position", "value")
-
+    """Every encoded value that isn't 0: scaled numeric features, then indicators."""
+    f = fitted_encoding(spark, data_dir)
+    first = len(f.numeric.numeric)
+    numeric = FT.long_form(f.numeric, f.prepared, KEY, categorical=False).select(KEY, "feature_name", "position", "value")
+    ones = _indicators(spark, data_dir).select(KEY, "feature_name", (F.col("position") + first).alias("position"), F.lit(1.0).alias("value"))
+    return numeric.unionByName(ones)
+
+
+def varying_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded columns that differ among training trips: feature_name, source_column, position and f_score."""
+
+    def fit() -> DataFrame:
+        f = fitted_encoding(spark, data_dir)
+        vocabulary, counts = fitted_vocabulary(spark, data_dir)
+        names = f.numeric.numeric
+        stats = FT.column_stats(f.numeric.encode(f.train), f.numeric, LABEL)
+        schema = "feature_name string, source_column string, position int, f_score double"
+        numeric = spark.createDataFrame([(names[i], names[i], i, stats.f_score[i]) for i in stats.non_constant], schema)
+        varying = vocabulary.filter(F.col("n0") + F.col("n1") < counts[0] + counts[1])
+        indicators = varying.select(
+            _indicator_name().alias("feature_name"), "source_column", (F.col("position") + len(names)).alias("position"),
+            V.indicator_f(counts).alias("f_score"),
+        )
+        columns = numeric.unionByName(indicators)
+        if columns.isEmpty():
+            raise ValueError("every encoded column is constant on the training rows")
+        return columns
 
-def _columns_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+    return _once(spark, data_dir, "varying", fit)
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    kept = f.stats.non_constant
-    if not kept:
-        raise ValueError("every encoded column is constant on the training rows")
-    return _columns_frame(spark, [(f.stats.names[i], i) for i in kept], "feature_name string, position int")
+    return varying_columns(spark, data_dir).select("feature_name", "position")
 
 
 def anova_f(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    rows = [(f.stats.names[i], i, f.stats.f_score[i]) for i in f.stats.non_constant]
-    return _columns_frame(spark, rows, "feature_name string, position int, f_score double")
+    return varying_columns(spark, data_dir).select("feature_name", "position", "f_score")
+
+
+def _best_columns(spark: SparkSession, data_dir: str, k: int | str) -> DataFrame:
+    """The ``k`` varying columns of highest F with their ``rank``; an undefined F is last, equal ones go by position."""
+    columns = varying_columns(spark, data_dir)
+    order = [F.col("f_score").desc_nulls_last(), F.col("position").desc()]
+    best = columns if k == "all" else columns.orderBy(*order).limit(int(k))
+    return V.numbered(best, order, "rank").withColumn("rank", F.col("rank") + 1)
 
 
 def select_k_best(spark: SparkSession, data_dir: str, k: int | str = DEFAULT_K) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    rows = [(f.stats.names[i], i, f.stats.f_score[i], r) for i, r in FT.select_k_best(f.stats, k)]
-    return _columns_frame(spark, rows, "feature_name string, position int, f_score double, rank int")
+    return _best_columns(spark, data_dir, k).select("feature_name", "position", "f_score", "rank")
 
 
 def feature_lineage(spark: SparkSession, data_dir: str, k: int | str = DEFAULT_K) -> DataFrame:
-    f = fitted_default(spark, data_dir)
-    kept = FT.select_k_best(f.stats, k)
-    rows = [(f.stats.names[i], f.stats.sources[i], n) for n, (i, _) in enumerate(kept)]
-    return _columns_frame(spark, rows, "feature_name string, source_column string, position int")
+    """The selected columns in encoded order, each with the raw feature it comes from."""
+    kept = _best_columns(spark, data_dir, k).select("feature_name", "source_column", F.col("position").alias("encoded"))
+    return V.numbered(kept, [F.col("encoded")], "position").drop("encoded")
 
 
 def preprocessing_summary_rows(prep: FT.Preprocessing, raw_columns: list[str]) -> list[tuple]:
@@ -181,6 +259,11 @@ def fit_family(spark: SparkSession, data_dir: str, family: str, params: dict[str
 
 def holdout_scores(spark: SparkSession, data_dir: str, family: str, params: dict[str, str],
                    k: int | str | None = DEFAULT_K) -> DataFrame:
+    if family in MD.BASELINES:  # these need class counts only
+        prepared = prepared_from_dir(spark, data_dir)
+        counts = MD.class_counts(prepared.filter(F.col("part") == "train"), LABEL)
+        baseline = PipelineModel([MD.baseline_stage(family, counts)])
+        return MD.score(baseline, prepared.filter(F.col("part") == "holdout"), [KEY, LABEL])
     f = fitted_default(spark, data_dir)
     fm = fit_family(spark, data_dir, family, params, k)
     return MD.score(fm.pipeline, f.holdout, [KEY, LABEL])

@@ -119,16 +119,64 @@ def test_preprocess_long_form_laws(spark, sf001):
     assert pairs.count() == pairs.select("position").distinct().count() == pairs.select("feature_name").distinct().count()
 
 
-def test_statistics_ignore_holdout_rows(spark, sf001):
-    """Changing holdout rows changes no fitted statistic."""
+def test_statistics_ignore_holdout_rows(spark, sf0001, tmp_path):
+    """Other values in the holdout rows change no fitted statistic."""
     from spark_tabular.plans.prepared import prepared_from_dir
 
-    prepared = prepared_from_dir(spark, sf001)
-    train = prepared.filter("part = 'train'")
-    feats = modeling.feature_list(prepared)
-    a = FT.fit_preprocessing(train, feats)
-    b = FT.fit_preprocessing(train.unionByName(prepared.filter("part = 'holdout'").limit(0)), feats)
-    assert a.medians == b.medians and a.means == b.means and a.vocab == b.vocab
+    held = prepared_from_dir(spark, sf0001).filter("part = 'holdout'").select("trip_id", F.lit(True).alias("held"))
+    trips = spark.read.parquet(f"{sf0001}/transit_trips.parquet").join(held, "trip_id", "left")
+    changed = trips.withColumns({
+        "temperature_C": F.when(F.col("held"), F.lit(77.0)).otherwise(F.col("temperature_C")),
+        "season": F.when(F.col("held"), F.lit("monsoon")).otherwise(F.col("season")),
+    })
+    changed.drop("held").write.parquet(str(tmp_path / "transit_trips.parquet"))
+    for job in (modeling.anova_f, modeling.select_k_best):
+        # The order of rows may change the last digits of sums.
+        before, after = ({r["feature_name"]: r for r in job(spark, d).collect()} for d in (sf0001, str(tmp_path)))
+        assert before.keys() == after.keys()
+        assert all(after[name]["position"] == r["position"] and after[name]["f_score"] == pytest.approx(r["f_score"], rel=1e-9) for name, r in before.items())
+    assert modeling.one_hot(spark, str(tmp_path)).filter("feature_name = 'season_monsoon'").isEmpty()
+
+
+def test_column_statistics_match_numpy(spark, sf0001):
+    """F of every column of the dense encoded matrix, by its definition."""
+    from spark_tabular.plans.prepared import prepared_from_dir
+
+    train = prepared_from_dir(spark, sf0001).filter("part = 'train'").select("trip_id", "delayed").toPandas().set_index("trip_id")["delayed"]
+    cells = modeling.preprocess(spark, sf0001).toPandas()
+    dense = cells.pivot(index="trip_id", columns="position", values="value").reindex(train.index).fillna(0.0)
+    x, y = dense.to_numpy(), train.to_numpy()
+    between = sum((y == c).sum() * (x[y == c].mean(0) - x.mean(0)) ** 2 for c in (0, 1))
+    within = sum((y == c).sum() * x[y == c].var(0) for c in (0, 1)) / (len(y) - 2)
+    varying = {int(p): between[i] / within[i] for i, p in enumerate(dense.columns) if x[:, i].min() < x[:, i].max()}
+    found = {r["position"]: r["f_score"] for r in modeling.anova_f(spark, sf0001).collect()}
+    assert found.keys() == varying.keys() == {r["position"] for r in modeling.variance_filter(spark, sf0001).collect()}
+    assert all(found[p] == pytest.approx(f, rel=1e-6, abs=1e-9) for p, f in varying.items())
+
+    ranked = sorted(found, key=lambda p: (-found[p], -p))
+    best = {r["rank"]: r for r in modeling.select_k_best(spark, sf0001).collect()}
+    assert [best[r]["position"] for r in range(1, 11)] == ranked[:10]
+    assert {r["rank"]: r["position"] for r in modeling.select_k_best(spark, sf0001, "all").collect()} == dict(enumerate(ranked, 1))
+    lineage = sorted(modeling.feature_lineage(spark, sf0001).collect(), key=lambda r: r["position"])
+    names = {r["position"]: r["feature_name"] for r in best.values()}
+    assert [r["feature_name"] for r in lineage] == [names[p] for p in sorted(names)]
+    assert all(r["feature_name"].startswith(r["source_column"]) for r in lineage)
+
+
+def test_vocabulary_of_many_values(spark):
+    """Rare and common values, NULL, and values unseen in training."""
+    from spark_tabular.operators import vocabulary as V
+
+    train = spark.range(6000).select(
+        F.col("id").cast("string").alias("k"), (F.col("id") % 2).alias("y"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("v"), "id")).alias("a"), F.lit("x").alias("b")
+    )
+    vocabulary = V.fit_vocabulary(train, ["b", "a"], "none", "y").persist()
+    rows = sorted(vocabulary.collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in rows] == list(range(4002))
+    assert [(r["source_column"], r["value"]) for r in rows] == [("b", "x"), *(("a", v) for v in sorted(["none", *(f"v{i}" for i in range(6000) if i % 3)]))]
+    other = spark.createDataFrame([("p", "v1", "x"), ("q", None, "new"), ("r", "v0", None)], "k string, a string, b string")
+    found = V.indicators(other, "k", ["b", "a"], "none", vocabulary, 6000).collect()
+    assert sorted((r["k"], r["source_column"], r["value"]) for r in found) == [("p", "a", "v1"), ("p", "b", "x"), ("q", "a", "none")]
 
 
 def test_summary_roles(spark, sf001):
