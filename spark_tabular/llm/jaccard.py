@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_tabular.llm.components import connected, saved
@@ -123,15 +123,6 @@ def measure_sets(docs: DataFrame, size: int, fragment_shingles: int = 4_000_000)
     return counted.groupBy("doc_id").agg(F.sum("shared").alias("shared"), F.max("n").alias("n"), F.max("mark").alias("mark"))
 
 
-def rarest(hashes: np.ndarray, popularity: np.ndarray, percent: int) -> np.ndarray:
-    """The first n - ceil(t * n) + 1 n-grams of a set, rare ones first: two linked sets share one of them.
-
-    That holds for any order that all sets keep to, so ``popularity`` need not be exact.
-    """
-    order = np.lexsort((hashes, popularity[hashes & np.uint64(len(popularity) - 1)]))
-    return hashes[order[: len(hashes) + (-percent * len(hashes)) // 100 + 1]]
-
-
 def overlaps(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
     """How many n-grams each left set has in common with each right set, summed over fragments of the order."""
     def flat(sets):
@@ -186,31 +177,28 @@ def _links(percent: int):
     return each
 
 
-def _popularity(sets: DataFrame, slots: int = 1 << 22, slices: int = 64) -> np.ndarray:
-    """How many n-grams of all sets fall into each of so many slots by their hash: a table of fixed size."""
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``doc_id``: the n - ceil(t * n) + 1 n-grams of each set that fewest sets have.
 
-    def each(batch: pa.RecordBatch) -> dict:
-        hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()])
-        counts = np.bincount((hashes & np.uint64(slots - 1)).astype(np.int64), minlength=slots).reshape(slices, -1)
-        return {"slice": range(slices), "counts": [c.tobytes() for c in counts]}
+    Two linked sets share one of them, as all sets keep to one order. The counts are exact: common n-grams taken for
+    rare ones would chain unrelated sets together, and ever more of them as the corpus grows.
+    """
 
-    def add(key, table):
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
+    def each(batch: pa.RecordBatch) -> dict:
+        own = [np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()]
+        sizes = np.array([len(x) for x in own])
+        taken = sizes + (-percent * sizes) // 100 + 1
+        return {"key": np.concatenate(own).view(np.int64), "doc_id": np.repeat(np.array(batch["doc_id"]), sizes), "taken": np.repeat(taken, sizes)}
 
-    rows = map_batches(sets.select("hashes"), each, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
-    return np.frombuffer(b"".join(r["counts"] for r in sorted(rows)) or bytes(2 * slots), np.uint16)
+    every = map_batches(sets.select("doc_id", "hashes"), each, "key bigint, doc_id bigint, taken int", _SLICE, "hashes")
+    counted = every.withColumn("owners", F.count("*").over(Window.partitionBy("key")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("owners", "key"))
+    return counted.withColumn("place", place).where("place <= taken").select("key", "doc_id")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of sets joined by common rare n-grams: a superset of the linked ones."""
-    popularity = sets.sparkSession.sparkContext.broadcast(_popularity(sets))
-
-    def each(batch: pa.RecordBatch) -> dict:
-        keys = [rarest(np.frombuffer(x, np.uint64), popularity.value, percent) for x in batch["hashes"].to_pylist()]
-        return {"key": np.concatenate(keys).view(np.int64), "doc_id": np.repeat(np.array(batch["doc_id"]), [len(k) for k in keys])}
-
-    keys = map_batches(sets.select("doc_id", "hashes"), each, "key bigint, doc_id bigint")
+    keys = saved(rarest(sets, percent), "rare-shingles")
     hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     return connected(keys.join(hubs, "key").where("doc_id != hub").select("doc_id", "hub").distinct())
 

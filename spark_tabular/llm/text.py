@@ -66,9 +66,9 @@ def binary_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name)
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, max_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts have at most ``max_bytes`` together; a longer text is a run of its own."""
-    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     start = total = 0
     for k, size in enumerate(sizes.tolist()):
         if k > start and total + size > max_bytes:
@@ -79,15 +79,17 @@ def slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
-def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], dict | None], schema: str, max_bytes: int | None = None) -> DataFrame:
+def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], dict | None], schema: str, max_bytes: int | None = None,
+                column: str = "text") -> DataFrame:
     """Run ``each`` on every Arrow batch; it returns the output columns by name, or None for no rows.
 
-    With ``max_bytes``, a batch comes in slices of at most so many bytes of text, which bounds what ``each`` holds."""
+    With ``max_bytes``, a batch comes in slices of at most so many bytes of text (or of another binary ``column``), which
+    bounds what ``each`` holds."""
     kinds = pa.schema([(f.name, _ARROW[f.dataType.simpleString()]) for f in _parse(schema)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, max_bytes) if max_bytes else (batch,):
+            for part in slices(batch, max_bytes, column) if max_bytes else (batch,):
                 if part.num_rows and (out := each(part)) is not None:
                     yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in kinds], schema=kinds)
 

@@ -305,6 +305,13 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
     assert found == {k: (len(s), group[k], sum(k in pair for pair in linked)) for k, s in sets.items()}
 
 
+def test_a_common_ngram_joins_no_clusters(spark):
+    """Made-up hashes that differ only in their upper half: 7 pairs of equal sets, and one n-gram that all sets have."""
+    own = {k: np.array([1, *range(10 * (k // 2) + 10, 10 * (k // 2) + 19)], np.uint64) << np.uint64(32) for k in range(14)}
+    sets = spark.createDataFrame([(k, 1, bytearray(h.tobytes())) for k, h in own.items()], "doc_id long, copies long, hashes binary")
+    assert {r["node"]: r["component"] for r in jaccard._clusters(sets, 85).collect()} == {k: k - k % 2 for k in own}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     kept = jaccard.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(range(36)) - {34})
