@@ -3,7 +3,11 @@ row-level data into a single partition, and column pruning at the Parquet scan."
 
 import pytest
 
+from spark_tabular.operators.prepare import prepare_features
+from spark_tabular.operators.quality import quarantine_invalid_trips
+from spark_tabular.operators.split import assign_parts
 from spark_tabular.plans import modeling, runs, scores, trips
+from spark_tabular.sources.readers import read_labeled
 
 
 def _plan(df) -> str:
@@ -31,3 +35,12 @@ def test_scan_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<trip_id:string,delayed:int,part:string>" in plan
     plan = _plan(runs.run_metric_history(spark, sf0001))
     assert "ReadSchema: struct<run_id:string,metric_key:string,value:double,step:bigint,logged_at:timestamp>" in plan
+
+
+def test_rows_are_shuffled_once_to_mark_and_once_to_split(spark, sf0001):
+    raw = read_labeled(spark, f"{sf0001}/transit_trips.parquet", nan_as_null=False)
+    assert _plan(quarantine_invalid_trips(raw)).count("Exchange hashpartitioning") == 1
+    clean = prepare_features(raw.filter("delayed in (0, 1)").dropDuplicates(["trip_id"])).localCheckpoint()
+    parted = assign_parts(clean, partitions=5)
+    assert _plan(parted).count("REPARTITION_BY_NUM") == 1 and "RoundRobin" not in _plan(parted)
+    assert parted.rdd.getNumPartitions() == 5
