@@ -33,6 +33,9 @@ from spark_tabular.llm.text import binary_text, map_batches, read_table
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# Texts encoded at once: their ids, and copies on the way to Spark, need several times as much memory.
+_SLICE = 4 << 20
+
 # Words and fragments of more characters than this are long: joined with a heap, and encoded anew each time.
 _LONG = 100
 
@@ -198,7 +201,7 @@ def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
         ids = [own.encode(t.decode("utf-8", "replace")) for t in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids], "ids": [x.tobytes() for x in ids]}
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()), encode, "doc_id bigint, n_tokens bigint, ids binary")
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), binary_text()), encode, "doc_id bigint, n_tokens bigint, ids binary", _SLICE)
 
 
 def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:

@@ -92,6 +92,8 @@ def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], dict | None], sc
             for part in slices(batch, max_bytes, column) if max_bytes else (batch,):
                 if part.num_rows and (out := each(part)) is not None:
                     yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in kinds], schema=kinds)
+        batch = part = out = None
+        pa.default_memory_pool().release_unused()  # this process waits for other tasks and would keep it meanwhile
 
     return df.mapInArrow(run, schema)
 

@@ -305,6 +305,13 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
     assert found == {k: (len(s), group[k], sum(k in pair for pair in linked)) for k, s in sets.items()}
 
 
+def test_texts_are_encoded_in_slices(odd_docs, monkeypatch):
+    bounds = []
+    monkeypatch.setattr(bpe, "map_batches", lambda df, each, schema, max_bytes=None: bounds.append(max_bytes))
+    bpe.encode_documents(odd_docs, "{}")
+    assert bounds[0] and bounds[0] <= 8 << 20
+
+
 def test_a_common_ngram_joins_no_clusters(spark):
     """Made-up hashes that differ only in their upper half: 7 pairs of equal sets, and one n-gram that all sets have."""
     own = {k: np.array([1, *range(10 * (k // 2) + 10, 10 * (k // 2) + 19)], np.uint64) << np.uint64(32) for k in range(14)}
