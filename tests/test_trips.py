@@ -1,5 +1,6 @@
 import pytest
 
+from spark_tabular.operators import quality
 from spark_tabular.plans import trips as T
 from tests.conftest import sf_dir
 from tests.helpers import assert_same, duck
@@ -94,3 +95,9 @@ def test_class_quotas_rules():
     assert sum(q.values()) == 3
     with pytest.raises(ValueError):
         class_quotas({0: 1, 1: 10}, 0.2)
+
+
+def test_large_exports_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    raw = T.read_labeled(spark, sf0001)
+    monkeypatch.setattr(quality, "TASK_ROWS", 50)
+    assert quality.quarantine_invalid_trips(raw).rdd.getNumPartitions() >= raw.count() / 50
