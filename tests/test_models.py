@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from spark_tabular.functions import metrics as M
@@ -118,3 +119,9 @@ def test_holdout_row_changes_only_itself(spark, sf0001):
 
 def test_leaves_to_depth():
     assert MD.leaves_to_depth(15) == 4 and MD.leaves_to_depth(31) == 5
+
+
+def test_alike_rows_are_fitted_as_one_of_their_weight(spark):
+    rows = spark.createDataFrame([(Vectors.dense(v), y, 0.1) for v, y in [([1.0, 2.0], 1.0)] * 3 + [([1.0, 2.0], 0.0), ([1.0, 3.0], 1.0)]], [FT.SELECTED, MD.LABEL, MD.WEIGHT])
+    found = {(tuple(r[FT.SELECTED].toArray()), r[MD.LABEL]): r[MD.WEIGHT] for r in MD.grouped(rows).collect()}
+    assert found == {((1.0, 2.0), 1.0): pytest.approx(0.3), ((1.0, 2.0), 0.0): 0.1, ((1.0, 3.0), 1.0): 0.1}
