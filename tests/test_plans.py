@@ -7,6 +7,7 @@ from spark_tabular.operators.prepare import prepare_features
 from spark_tabular.operators.quality import quarantine_invalid_trips
 from spark_tabular.operators.split import assign_parts
 from spark_tabular.plans import modeling, runs, scores, trips
+from spark_tabular.plans.prepared import marked_rows
 from spark_tabular.sources.readers import read_labeled
 
 
@@ -44,3 +45,16 @@ def test_rows_are_shuffled_once_to_mark_and_once_to_split(spark, sf0001):
     parted = assign_parts(clean, partitions=5)
     assert _plan(parted).count("REPARTITION_BY_NUM") == 1 and "RoundRobin" not in _plan(parted)
     assert parted.rdd.getNumPartitions() == 5
+
+
+def test_preparation_shuffles_whole_rows_once(spark, sf0001, tmp_path):
+    raw = read_labeled(spark, f"{sf0001}/transit_trips.parquet", nan_as_null=False)
+    marked = marked_rows(raw)
+    assert _plan(marked).count("Exchange") == 1
+    marked.write.parquet(f"{tmp_path}/marked")
+    clean = prepare_features(spark.read.parquet(f"{tmp_path}/marked").filter("reason is null").drop("reason"))
+    parted = assign_parts(clean)
+    # What is left are the counts by bucket, and their sums.
+    assert "temperature_C" not in "".join(line for line in _plan(parted).splitlines() if "Exchange" in line)
+    assert _plan(parted).count("Exchange hashpartitioning") == 2
+    assert set(parted.collect()) == set(assign_parts(clean.drop("__bucket", "__place")).select(parted.columns).collect())
