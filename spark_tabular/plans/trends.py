@@ -29,7 +29,7 @@ def delay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     Trips are first summed by their four levels; everything else works on that small table. A missing
     value is a level of its own.
     """
-    clean = trips.clean_trips(spark, data_dir)
+    clean = trips.clean_trips(spark, data_dir, *FACTORS)
     levels = {
         "weather_condition": normalized_token(F.col("weather_condition")),
         "event_type": normalized_token(F.col("event_type")),

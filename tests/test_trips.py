@@ -101,3 +101,20 @@ def test_large_exports_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
     raw = T.read_labeled(spark, sf0001)
     monkeypatch.setattr(quality, "TASK_ROWS", 50)
     assert quality.quarantine_invalid_trips(raw).rdd.getNumPartitions() >= raw.count() / 50
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_clean_trips_are_the_same_with_fewer_columns(spark, sf):
+    whole = T.clean_trips(spark, sf_dir(sf)).select("trip_id", "delayed", "season")
+    few = T.clean_trips(spark, sf_dir(sf), "season")
+    assert few.columns == whole.columns
+    assert few.exceptAll(whole).isEmpty() and whole.exceptAll(few).isEmpty()
+
+
+def test_rows_that_differ_elsewhere_stay_apart_with_fewer_columns(spark):
+    rows = [("a", 1, 5, None), ("a", 1, None, 5), ("b", 1, None, None), ("b", 1, None, None), ("c", 0, 1, 1), ("c", 0, 1, 2)]
+    df = spark.createDataFrame(rows, "trip_id string, delayed int, x int, y int")
+    few = quality.narrowed(df, ["trip_id", "delayed"])
+    assert set(few.columns) == {"trip_id", "delayed", *quality.DIGEST}
+    marked = quality.quarantine_invalid_trips(few).select("trip_id", "reason").collect()
+    assert sorted((r[0], r[1] is None) for r in marked) == [("a", False), ("a", False), ("b", True), ("c", False), ("c", False)]
